@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -30,7 +31,11 @@ def _norm(v):
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
-        return v.date() if v == v.normalize() else v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
     return v
 
 
