@@ -120,3 +120,17 @@ def with_typed(select_sql: str) -> str:
     """Wrap a SELECT over `typed_history` and `typed_scoring` with their CTEs."""
     return (f"WITH typed_history AS ({TYPED_HISTORY_SQL}),\n"
             f"typed_scoring AS ({TYPED_SCORING_SQL})\n{select_sql}")
+
+
+def with_stack_features(select_sql: str) -> str:
+    """Like `with_features`, but `features` spans history ('train') and scoring rows ('test').
+
+    `history` and `scoring` stay available as the typed inputs.
+    """
+    return (f"WITH history AS ({TYPED_HISTORY_SQL}),\n"
+            f"scoring AS ({TYPED_SCORING_SQL}),\n"
+            "typed_history AS (SELECT 'train' AS origin, * FROM history\n"
+            "  UNION ALL BY NAME SELECT 'test' AS origin, * FROM scoring),\n"
+            f"holidays AS ({HOLIDAYS_SQL}),\n"
+            f"row_features AS ({ROW_FEATURES_SQL}),\n"
+            f"features AS ({FEATURE_TABLE_SQL})\n{select_sql}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  AQE re-plans joins and coalesces shuffle partitions at
@@ -42,7 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for saved models, lookups and intermediate tables.
 
     `restock.work.dir` wins; otherwise a `restock` folder under the cluster's
-    `spark.checkpoint.dir`.  Both must name storage every executor can reach.
+    `spark.checkpoint.dir`.  Both must name storage every executor can reach; only a
+    local-mode session without either gets a scratch folder of its own.
     """
     conf = spark.conf
     explicit = conf.get("restock.work.dir", None)
@@ -50,8 +53,12 @@ def work_dir(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     checkpoint = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not checkpoint:
-        raise WorkFolderUnsetError(
-            "set restock.work.dir or spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise WorkFolderUnsetError(
+                "set restock.work.dir or spark.checkpoint.dir to a folder shared by the cluster")
+        # A single-machine session: its own scratch folder is visible to every task.
+        checkpoint = tempfile.mkdtemp(prefix="restock-")
+        spark.sparkContext.setCheckpointDir(checkpoint)
     return checkpoint.rstrip("/") + "/restock"
 
 

@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        return v.date() if v.time() == dt.time(0) else v
     return v
 
 
