@@ -82,11 +82,11 @@ def segment_frame(df: DataFrame, customer: str, seq_col: str, halo: int,
     rows back is exact on the non-halo rows; drop the halo rows afterwards.
     Customers smaller than a segment produce no duplicates at all.
     """
-    seg = F.floor((F.col(seq_col) - 1) / segment_rows)
-    pos = (F.col(seq_col) - 1) % segment_rows
-    # One pass: a row near a segment end is emitted twice, the second time as halo of
-    # the next segment; every other row once.
-    targets = F.when(pos >= segment_rows - halo, F.array(seg, seg + 1)).otherwise(F.array(seg))
+    pos = F.col(seq_col) - 1
+    seg = F.floor(pos / segment_rows)
+    # One pass: each row goes to its own segment and, as halo, to every later segment
+    # whose first row lies at most `halo` rows after it.
+    targets = F.sequence(seg, F.floor((pos + halo) / segment_rows))
     framed = (df.withColumn("_seg", F.explode(targets))
               .withColumn("_halo", F.col("_seg") != seg))
     window = Window.partitionBy(customer, "_seg").orderBy(seq_col)
