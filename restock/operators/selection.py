@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from restock.operators import metrics
 from restock.operators.models import MatrixSpec, estimator_for, probability_of_return
 
-DEFAULT_PARALLELISM = 4
+DEFAULT_PARALLELISM = 16
 
 
 def fit_matrix(train: DataFrame, spec: MatrixSpec, label: str = "Returned") -> DataFrame:
@@ -106,40 +106,43 @@ def cross_validate(rows: DataFrame, models: list[dict], categorical: list[str],
     (`models[i]`) or, with `overrides`, the same model under several settings; the
     result has one row per candidate index `_cand`.  The encoder and scaler are
     fitted on each fold's training rows only.
+
+    All folds' matrices are persisted first; then every (fold, candidate) fit is
+    submitted to one pool, so slow fits never leave the cluster idle while a fold
+    waits for its last model.  Only per-fit metric rows are kept.
     """
     if overrides:
         cands = [(i, models[0], o) for i, o in enumerate(overrides)]
     else:
         cands = [(i, m, None) for i, m in enumerate(models)]
-    scored_parts = []
+    prepared = []
     for f in range(folds):
         train = rows.where(F.col(fold_col) != f)
         held = rows.where(F.col(fold_col) == f).withColumn("y", F.col("Returned"))
         spec = MatrixSpec.fit(train, categorical, continuous)
         train_m = fit_matrix(train, spec).persist(StorageLevel.MEMORY_AND_DISK)
         n = train_m.count()
-        held_m = spec.assemble(spec.transform(held, ["ID", "y"])).persist(StorageLevel.MEMORY_AND_DISK)
+        held_m = spec.assemble(spec.transform(held, ["y"])).persist(StorageLevel.MEMORY_AND_DISK)
         held_m.count()
+        prepared.append((f, train_m, held_m, n))
+
+    def run(job):
+        (f, train_m, held_m, n), (idx, model, over) = job
+        fitted = fit_model(train_m, model, rows=n, overrides=over)
+        scored = probability_of_return(fitted.transform(held_m)).select(
+            F.lit(idx).alias("_cand"), F.lit(f).alias("_fold"), "probability", "y")
+        return [r.asDict() for r in _metric_table(scored, ["_cand", "_fold"]).collect()]
 
-        def run(c, train_m=train_m, held_m=held_m, n=n, f=f):
-            idx, model, over = c
-            fitted = fit_model(train_m, model, rows=n, overrides=over)
-            out = probability_of_return(fitted.transform(held_m)).select("probability", "y")
-            return out.select(F.lit(idx).alias("_cand"), F.lit(f).alias("_fold"), "probability", "y")
-
-        with ThreadPoolExecutor(max(1, parallelism)) as pool:
-            parts = list(pool.map(run, cands))
-        fold_union = parts[0]
-        for p in parts[1:]:
-            fold_union = fold_union.unionByName(p)
-        # Only this fold's metrics (one row per candidate) are kept; its matrices are released.
-        fold_metrics = _metric_table(fold_union, ["_cand", "_fold"]).cache()
-        fold_metrics.count()
-        scored_parts.append(fold_metrics)
+    jobs = [(p, c) for c in cands for p in prepared]
+    with ThreadPoolExecutor(max(1, parallelism)) as pool:
+        results = [row for rows_out in pool.map(run, jobs) for row in rows_out]
+    for _, train_m, held_m, _ in prepared:
         train_m.unpersist()
         held_m.unpersist()
-    per_fold = scored_parts[0]
-    for p in scored_parts[1:]:
-        per_fold = per_fold.unionByName(p)
+    schema = "_cand int, _fold int, RocAuc double, Accuracy double, Precision double, Recall double, " \
+             "F1 double, Brier double"
+    per_fold = rows.sparkSession.createDataFrame(
+        [(r["_cand"], r["_fold"], r["RocAuc"], r["Accuracy"], r["Precision"], r["Recall"], r["F1"], r["Brier"])
+         for r in results], schema)
     return per_fold.groupBy("_cand").agg(*[F.avg(c).alias(c) for c in
                                            ["RocAuc", "Accuracy", "Precision", "Recall", "F1", "Brier"]])

@@ -111,7 +111,7 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
-def holdout_model_comparison(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def holdout_model_comparison(spark: SparkSession, data_dir: str, parallelism: int = 16) -> DataFrame:
     """Catalog models fitted on the holdout train side and compared on the test side.
 
     Covers every model with a Spark ML estimator; the nearest-neighbours candidate

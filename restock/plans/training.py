@@ -77,7 +77,7 @@ def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str, folds: int = COMPARISON_FOLDS,
-                   parallelism: int = 8) -> DataFrame:
+                   parallelism: int = 16) -> DataFrame:
     """Cross-validated metrics of the compared catalog models, with the chosen one flagged."""
     out = training_dir(spark, data_dir)
     path = f"{out}/comparison"
@@ -117,7 +117,7 @@ def _search(spark: SparkSession, rows: DataFrame, model: dict, entries: list[dic
 
 
 def random_search_tuning(spark: SparkSession, data_dir: str, trials: int = SEARCH_TRIALS,
-                         folds: int = SEARCH_FOLDS, seed: int = SEARCH_SEED, parallelism: int = 8) -> DataFrame:
+                         folds: int = SEARCH_FOLDS, seed: int = SEARCH_SEED, parallelism: int = 16) -> DataFrame:
     """Random search on the chosen model; the best trial is refitted on all labelled rows and saved.
 
     Returns one row: Model, RocAuc, Brier, Parameters (sorted-key JSON of the drawn settings).
@@ -142,7 +142,7 @@ def random_search_tuning(spark: SparkSession, data_dir: str, trials: int = SEARC
 
 
 def cross_family_search(spark: SparkSession, data_dir: str, trials: int = FAMILY_TRIALS, folds: int = FAMILY_FOLDS,
-                        seed: int = SEARCH_SEED, parallelism: int = 8) -> DataFrame:
+                        seed: int = SEARCH_SEED, parallelism: int = 16) -> DataFrame:
     """Random search in every compared family with a valid space; the overall best is refitted and saved."""
     out = training_dir(spark, data_dir)
     roles = feature_roles(spark, data_dir)
@@ -169,7 +169,7 @@ def cross_family_search(spark: SparkSession, data_dir: str, trials: int = FAMILY
     return spark.read.parquet(f"{out}/family_search")
 
 
-def training_run(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def training_run(spark: SparkSession, data_dir: str, parallelism: int = 16) -> DataFrame:
     """Train the return classifier end to end and return the cross-validated comparison table."""
     out = training_dir(spark, data_dir)
     history = typed_history(spark, data_dir)
