@@ -72,7 +72,12 @@ def onehot_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def onehot_columns(vocab_rows: list, source: dict[str, Column] | None = None) -> list[Column]:
-    """Indicator expressions (1.0 when equal, else 0.0; null gives 0.0) in position order."""
+    """Indicator expressions (1.0 when equal, else 0.0; null gives 0.0) in position order.
+
+    Each is named by its feature name.  Spark resolves column names without regard to
+    case, so values that differ only in case ('Mens', 'MENS') need positional aliases
+    (as the model matrix uses) or `spark.sql.caseSensitive` to be selected by name.
+    """
     exprs = []
     for r in sorted(vocab_rows, key=lambda r: r["position"]):
         src = (source or {}).get(r["column"], _text(r["column"]))

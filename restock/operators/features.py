@@ -60,9 +60,14 @@ def order_sizes(df: DataFrame, order: str = "OrderID") -> DataFrame:
     return df.where(F.col(order).isNotNull()).groupBy(order).agg(F.count(F.lit(1)).alias("_order_rows"))
 
 
-def order_size_flag(df: DataFrame, order: str = "OrderID") -> DataFrame:
-    """Add MultiItemOrder: 1 when the order id occurs on more than one row of `df`."""
-    joined = left_lookup(df, order_sizes(df, order), order, broadcast_rows=0)
+def order_size_flag(df: DataFrame, order: str = "OrderID", sizes: DataFrame | None = None) -> DataFrame:
+    """Add MultiItemOrder: 1 when the order id occurs on more than one row of `df`.
+
+    `sizes` (from `order_sizes`) may be computed from a narrower frame with the same
+    rows, so the count reads only the order id column.
+    """
+    sizes = sizes if sizes is not None else order_sizes(df, order)
+    joined = left_lookup(df, sizes, order, broadcast_rows=0)
     return (joined.withColumn("MultiItemOrder", F.coalesce((F.col("_order_rows") > 1).cast("int"), F.lit(0)))
             .drop("_order_rows"))
 
@@ -181,7 +186,7 @@ def feature_table(df: DataFrame, department_lookup: DataFrame | None = None,
     extra = [c for c in df.columns if c not in HISTORY_COLUMNS]
     with_rows = row_features(df, holiday_start, holiday_end)
     history = customer_history(with_rows, prefix_len=prefix_len, segment_rows=segment_rows)
-    with_orders = order_size_flag(history)
+    with_orders = order_size_flag(history, sizes=order_sizes(df))
     with_rates = attach_department_rate(with_orders, rates)
     present = [c for c in HISTORY_COLUMNS if c in df.columns]
     return with_rates.select(*present, *FEATURE_COLUMNS, *extra)
