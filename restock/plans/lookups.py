@@ -13,7 +13,7 @@ from restock.sources.typed import typed_history, typed_scoring
 def customer_return_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repeat-returner flag per customer, written beside the model for scoring."""
     table = lookups.customer_return_lookup(typed_history(spark, data_dir))
-    path = write_table(table, f"{out_dir or output_dir(spark, data_dir, 'model')}/customer_return_lookup")
+    path = write_table(table, f"{out_dir or output_dir(spark, data_dir, 'training')}/customer_return_lookup")
     return spark.read.parquet(path)
 
 
@@ -25,7 +25,7 @@ FROM typed_history WHERE CustomerID IS NOT NULL GROUP BY CustomerID""")
 def department_return_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean return label per department, written beside the model for scoring."""
     table = lookups.department_return_lookup(typed_history(spark, data_dir))
-    path = write_table(table, f"{out_dir or output_dir(spark, data_dir, 'model')}/department_return_lookup", 1)
+    path = write_table(table, f"{out_dir or output_dir(spark, data_dir, 'training')}/department_return_lookup", 1)
     return spark.read.parquet(path)
 
 

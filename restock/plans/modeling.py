@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.operators import features as feat
 from restock.operators import search, selection, splits
+from restock.operators.logistic import fit_l2_logistic
 from restock.operators.models import MatrixSpec
 from restock.plans.encoders import feature_roles
 from restock.sources.tables import read_table
@@ -94,19 +94,16 @@ def binned_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic regression with C = 1 on all labelled rows: one coefficient per feature and the intercept.
 
-    Minimises sum(log(1 + exp(-y (w.x + b)))) + |w|^2 / 2, which is Spark's mean-loss
-    objective with regParam = 1 / rows and no feature standardisation.
+    Minimises sum(log(1 + exp(-y (w.x + b)))) + |w|^2 / 2 exactly, by distributed
+    Newton steps (see `restock.operators.logistic`).
     """
     roles = feature_roles(spark, data_dir)
     rows = labelled_features(spark, data_dir)
     spec = MatrixSpec.fit(rows, roles["categorical"], roles["continuous"])
     matrix = selection.fit_matrix(rows, spec).cache()
-    n = matrix.count()
-    lr = LogisticRegression(regParam=1.0 / n, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=1000, tol=1e-12)
-    fitted = lr.fit(matrix)
-    terms = list(zip(spec.feature_names, [float(x) for x in fitted.coefficients.toArray()]))
-    terms.append(("intercept", float(fitted.intercept)))
+    coefficients, intercept = fit_l2_logistic(matrix, len(spec.feature_names), c=1.0)
+    terms = list(zip(spec.feature_names, [float(x) for x in coefficients]))
+    terms.append(("intercept", intercept))
     matrix.unpersist()
     return spark.createDataFrame(terms, "term string, coefficient double")
 

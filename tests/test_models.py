@@ -75,3 +75,29 @@ def test_unseen_categories_encode_as_zeros(spark, planted):
     assert all(values[f"_f{i}"] == 0.0 for i in range(len(spec.feature_names) - 1))
     with pytest.raises(ValueError):
         spec.transform(row.drop("msrp"), ["ID"])
+
+
+def test_logistic_regression_reaches_the_minimiser(spark, small_dir):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+    from restock.plans.modeling import logistic_regression_fit
+    got = {r["term"]: r["coefficient"] for r in logistic_regression_fit(spark, small_dir).collect()}
+    rows = feat.feature_table(typed_history(spark, small_dir)).where(F.col("Returned").isNotNull())
+    cats = ["ProductDepartment", "ProductSize", "RepeatReturnFlag", "MultiItemOrder", "CustomerState"]
+    conts = ["RecentReturnRate", "ProductReturnRate", "msrp", "PriceSensitivity", "CustomerAge"]
+    spec = MatrixSpec.fit(rows, cats, conts)
+    m = selection.fit_matrix(rows, spec).select("label", vector_to_array("features").alias("x")).toPandas()
+    x = np.column_stack([np.vstack(m["x"].to_numpy()), np.ones(len(m))])
+    y = np.where(m["label"].to_numpy() > 0.5, 1.0, -1.0)
+    w = np.zeros(x.shape[1])
+    penal = np.ones(x.shape[1])
+    penal[-1] = 0.0  # the intercept is not penalised
+    for _ in range(50):  # Newton's method on sum log(1 + exp(-y x.w)) + |w|^2 / 2
+        z = y * (x @ w)
+        s = 1.0 / (1.0 + np.exp(z))
+        grad = -(x.T @ (y * s)) + penal * w
+        hess = (x.T * (s * (1 - s))) @ x + np.diag(penal)
+        w -= np.linalg.solve(hess, grad)
+    expected = dict(zip(spec.feature_names + ["intercept"], w))
+    for term, value in expected.items():
+        assert got[term] == pytest.approx(value, rel=1e-4, abs=1e-6), term
