@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookups up to this many rows are broadcast; the size is measured, not assumed.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`broadcast(table)` when it has at most `max_rows` rows, else `table` unchanged.
+    """A broadcast copy of `table` when it has at most `max_rows` rows, else `table` unchanged.
 
-    The check reads at most `max_rows + 1` rows.  Above the bound the caller's join
-    falls back to a shuffle join, where AQE's skew handling splits hot partitions.
+    At most `max_rows + 1` rows are fetched.  When the table is within the bound, the
+    fetched rows themselves are broadcast, so the (often aggregated) table is
+    computed once, not again for the join.  Above the bound the caller's join falls
+    back to a shuffle join, where AQE's skew handling splits hot partitions.
     """
-    if max_rows > 0 and table.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(table)
-    return table
+    if max_rows <= 0:
+        return table
+    rows = table.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
 def left_lookup(rows: DataFrame, table: DataFrame, keys: str | list[str],

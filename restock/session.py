@@ -61,7 +61,3 @@ def work_dir(spark: SparkSession) -> str:
         checkpoint = tempfile.mkdtemp(prefix="restock-")
         spark.sparkContext.setCheckpointDir(checkpoint)
     return checkpoint.rstrip("/") + "/restock"
-
-
-def checkpoint_dir_is_set(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())

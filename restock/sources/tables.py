@@ -8,8 +8,6 @@ filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -91,10 +89,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, require_rows: bool
         if empty:
             raise MissingInputError(f"input table {name!r} at {path} has no rows")
     return df
-
-
-def local_path_exists(path: str) -> bool:
-    """Existence test for plain local paths; other file systems are probed by reading."""
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))
