@@ -11,6 +11,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -214,9 +218,11 @@ def box_statistics(df: DataFrame, column: str, label: str = "Returned") -> DataF
 def kernel_density(spark: SparkSession, df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from min - 3h to max + 3h.
 
-    h = s * n^(-1/5) (Scott's rule, s the sample std).  The values are first
-    counted per distinct value, then one aggregate with one sum per grid point
-    evaluates every kernel: no join of values against the grid.
+    h = s * n^(-1/5) (Scott's rule, s the sample std).  Values are first counted per
+    distinct value; every Arrow batch of (value, count) rows then adds its kernels at
+    all grid points with NumPy, and Spark sums the per-batch vectors with a tree
+    aggregation.  No join of values against the grid, and only the grid reaches the
+    driver.
     """
     v = F.col(column).cast("double")
     stats = df.where(v.isNotNull()).agg(F.count(v).alias("n"), F.stddev_samp(v).alias("s"),
@@ -228,13 +234,18 @@ def kernel_density(spark: SparkSession, df: DataFrame, column: str, points: int
     h = s * n ** (-0.2)
     start, stop = stats["lo"] - 3 * h, stats["hi"] + 3 * h
     step = (stop - start) / (points - 1)
-    grid = [start + i * step for i in range(points)]
-    counts = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    sums = counts.agg(*[
-        F.sum(F.col("c") * F.exp(-F.pow((F.lit(x) - F.col("v")) / F.lit(h), 2) / 2)).alias(f"d{i}")
-        for i, x in enumerate(grid)])
+    grid = np.array([start + i * step for i in range(points)])
+
+    def partial(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            z = (grid[None, :] - pdf["v"].to_numpy()[:, None]) / h
+            yield pd.DataFrame({"d": [(pdf["c"].to_numpy()[:, None] * np.exp(-z * z / 2)).sum(axis=0)]})
+
+    counts = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).cast("double").alias("c"))
+    sums = counts.mapInPandas(partial, "d array<double>").select(array_to_vector("d").alias("d"))
+    total = sums.agg(Summarizer.sum(F.col("d")).alias("t")).first()["t"].toArray()
     norm = n * h * math.sqrt(2 * math.pi)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("point"), F.lit(x).alias("x"), (F.col(f"d{i}") / F.lit(norm)).alias("density"))
-        for i, x in enumerate(grid)]))
-    return sums.select(rows.alias("r")).select("r.point", "r.x", "r.density")
+    rows = [(i, float(x), float(d / norm)) for i, (x, d) in enumerate(zip(grid, total))]
+    return spark.createDataFrame(rows, schema)

@@ -77,11 +77,14 @@ def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str, folds: int = COMPARISON_FOLDS,
-                   parallelism: int = 16) -> DataFrame:
-    """Cross-validated metrics of the compared catalog models, with the chosen one flagged."""
+                   parallelism: int = 16, reuse: bool = True) -> DataFrame:
+    """Cross-validated metrics of the compared catalog models, with the chosen one flagged.
+
+    With `reuse`, the comparison table an earlier run wrote for the same input is returned.
+    """
     out = training_dir(spark, data_dir)
     path = f"{out}/comparison"
-    if _path_exists(spark, path):
+    if reuse and _path_exists(spark, path):
         return spark.read.parquet(path)
     roles = feature_roles(spark, data_dir)
     models = [m for m in model_catalog(spark, data_dir) if m["InComparison"]]
@@ -117,12 +120,17 @@ def _search(spark: SparkSession, rows: DataFrame, model: dict, entries: list[dic
 
 
 def random_search_tuning(spark: SparkSession, data_dir: str, trials: int = SEARCH_TRIALS,
-                         folds: int = SEARCH_FOLDS, seed: int = SEARCH_SEED, parallelism: int = 16) -> DataFrame:
+                         folds: int = SEARCH_FOLDS, seed: int = SEARCH_SEED, parallelism: int = 16,
+                         reuse: bool = True) -> DataFrame:
     """Random search on the chosen model; the best trial is refitted on all labelled rows and saved.
 
     Returns one row: Model, RocAuc, Brier, Parameters (sorted-key JSON of the drawn settings).
+    With `reuse`, a completed earlier search of the same input (best row and bundle
+    written) is returned as it is.
     """
     out = training_dir(spark, data_dir)
+    if reuse and _path_exists(spark, f"{out}/best_model") and _path_exists(spark, f"{out}/bundle/meta"):
+        return spark.read.parquet(f"{out}/best_model")
     roles = feature_roles(spark, data_dir)
     chosen = compare_models(spark, data_dir).where(F.col("Chosen") == 1).first()["Model"]
     model = {m["Model"]: m for m in model_catalog(spark, data_dir)}[chosen]

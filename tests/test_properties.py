@@ -117,3 +117,20 @@ def test_draws_stay_in_range():
     assert all(0.1 <= t["lr"] <= 0.2 for t in trials)
     assert {t["mf"] for t in trials} == {"sqrt", "log2"}
     assert draw_trials(entries, 5, seed=1) == trials[:5]
+
+
+def test_approx_quartiles_within_rank_error(spark, data_root):
+    from restock.plans.reports import approx_quartiles
+    data_dir = f"{data_root}/sf0.01"
+    rows = typed_history(spark, data_dir)
+    got = {r["column"]: r for r in approx_quartiles(spark, data_dir).collect()}
+    for column in ["ProductCost", "DiscountPct", "PurchasePrice"]:
+        values = sorted(r[0] for r in rows.select(column).collect() if r[0] is not None)
+        n = len(values)
+        assert got[column]["count"] == n
+        for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
+            v = got[column][name]
+            assert v in set(values)
+            at_or_below = sum(1 for x in values if x <= v) / n
+            below = sum(1 for x in values if x < v) / n
+            assert at_or_below >= q - 0.01 and below <= q + 0.01
