@@ -108,12 +108,17 @@ def customer_profile(df: DataFrame, customer: str = "CustomerID") -> DataFrame:
 
 def customer_history(df: DataFrame, customer: str = "CustomerID", date: str = "OrderDate",
                      label: str = "Returned", prefix_len: int = 2, segment_rows: int = 1_000_000,
-                     recent_rows: int = RECENT_ROWS) -> DataFrame:
+                     recent_rows: int = RECENT_ROWS, first_gap: int | None = 0) -> DataFrame:
     """Add the per-customer and in-order features to every row.
 
     Adds seq, PreviousOrderDate, DaysBetweenOrders, AvgDaysBetweenOrders,
     RecentReturnRate, RepeatReturnFlag, CustomerLifetimeValue, OrderFrequency,
     FirstOrderDate and DaysSinceFirstOrder.
+
+    `first_gap=0` (the training job's form) gives the first row, and any row next to
+    a missing date, a gap of 0 that counts in the mean.  `first_gap=None` (the
+    exploratory form) leaves those gaps null and out of the mean: the mean is then
+    (last date - first date) / (dated rows - 1), null with fewer than two dated rows.
     """
     known = (df.where(F.col(customer).isNotNull())
              .withColumn("_day", F.coalesce(F.unix_date(F.col(date)), F.lit(NULL_DATE_KEY)))
@@ -128,6 +133,7 @@ def customer_history(df: DataFrame, customer: str = "CustomerID", date: str = "O
         F.sum(label).alias("_ret"),
         F.min(date).alias("_first"),
         F.max(date).alias("_last"),
+        F.count(date).alias("_dated"),
     )
     running = Window.partitionBy(customer).orderBy("_day", "_pre").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(customer)
@@ -139,6 +145,7 @@ def customer_history(df: DataFrame, customer: str = "CustomerID", date: str = "O
         F.coalesce(F.sum("_ret").over(whole), F.lit(0)).alias("_total_ret"),
         F.min("_first").over(whole).alias("FirstOrderDate"),
         F.max("_last").over(whole).alias("_last_date"),
+        F.sum("_dated").over(whole).alias("_dated_rows"),
     )
     sequenced = (numbered.join(block_info, block, "inner")
                  .withColumn("seq", (F.col("_off") + F.col("_r")).cast("int"))
@@ -150,12 +157,21 @@ def customer_history(df: DataFrame, customer: str = "CustomerID", date: str = "O
                .withColumn("RecentReturnRate",
                            F.avg(F.col(label).cast("double")).over(w.rowsBetween(-(recent_rows - 1), 0)))
                .where(~F.col("_halo")).drop("_halo", "_seg"))
+    span = F.datediff("_last_date", "FirstOrderDate")
+    if first_gap is None:
+        gap = F.datediff(date, "PreviousOrderDate")
+        mean_gap = F.when(F.col("_dated_rows") >= 2, span / (F.col("_dated_rows") - 1))
+    else:
+        gap = F.coalesce(F.datediff(date, "PreviousOrderDate"), F.lit(first_gap))
+        # Dated rows come first in customer order, so their gaps telescope to `span`;
+        # every other row takes `first_gap`.
+        filled = F.col("OrderFrequency") - F.greatest(F.col("_dated_rows") - 1, F.lit(0))
+        mean_gap = (F.coalesce(span, F.lit(0)) + F.lit(first_gap) * filled) / F.col("OrderFrequency")
     known_out = ordered.select(
-        *[c for c in ordered.columns if c not in ("_total_ret", "_last_date")],
+        *[c for c in ordered.columns if c not in ("_total_ret", "_last_date", "_dated_rows")],
         (F.col("_total_ret") > 1).cast("int").alias("RepeatReturnFlag"),
-        F.coalesce(F.datediff(date, "PreviousOrderDate"), F.lit(0)).alias("DaysBetweenOrders"),
-        (F.coalesce(F.datediff("_last_date", "FirstOrderDate"), F.lit(0)) / F.col("OrderFrequency"))
-        .alias("AvgDaysBetweenOrders"),
+        gap.alias("DaysBetweenOrders"),
+        mean_gap.alias("AvgDaysBetweenOrders"),
         F.datediff(date, "FirstOrderDate").alias("DaysSinceFirstOrder"),
     )
 

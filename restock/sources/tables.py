@@ -89,3 +89,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, require_rows: bool
         if empty:
             raise MissingInputError(f"input table {name!r} at {path} has no rows")
     return df
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV export with a header row and the declared schema of table `name`.
+
+    Malformed rows stop the read (FAILFAST); an absent file or one with no data rows
+    raises `MissingInputError`.  Values arrive as the declared types, dates as text.
+    """
+    try:
+        df = (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "FAILFAST")
+              .option("enforceSchema", False).csv(path))
+        empty = df.isEmpty()
+    except Exception as exc:
+        raise MissingInputError(f"CSV table {name!r} cannot be read from {path}: {exc}") from exc
+    if empty:
+        raise MissingInputError(f"CSV table {name!r} at {path} has no rows")
+    return df

@@ -207,3 +207,32 @@ def test_strict_dates(spark):
     with pytest.raises(DateParseError, match="CustomerBirthDate"):
         strict_typed_items(good.drop("CustomerBirthDate"))
     assert F is not None
+
+
+def test_exploratory_gap_form(six):
+    rows = feat.row_features(six)
+    out = {r["ID"]: r for r in feat.customer_history(rows, first_gap=None).collect()}
+    assert out["t2"]["DaysBetweenOrders"] is None or out["t3"]["DaysBetweenOrders"] is None
+    assert out["t1"]["AvgDaysBetweenOrders"] == pytest.approx(0.5)
+    assert out["t4"]["AvgDaysBetweenOrders"] == pytest.approx(1.0)
+    assert out["t6"]["AvgDaysBetweenOrders"] is None
+
+
+def test_csv_reader_fails_fast(spark, tmp_path):
+    from restock.sources.tables import MissingInputError, read_csv_table
+    good = tmp_path / "good.csv"
+    good.write_text("ID,OrderID,CustomerID,CustomerState,CustomerBirthDate,OrderDate,ProductDepartment,"
+                    "ProductSize,ProductCost,DiscountPct,PurchasePrice,Returned\n"
+                    "t1,o2,c1,New York,1990-07-05,2021-07-05,Mens,L,20,0.2,50,1\n")
+    assert read_csv_table(spark, str(good), "purchase_history").count() == 1
+    empty = tmp_path / "empty.csv"
+    empty.write_text(good.read_text().splitlines()[0] + "\n")
+    with pytest.raises(MissingInputError):
+        read_csv_table(spark, str(empty), "purchase_history")
+    with pytest.raises(MissingInputError):
+        read_csv_table(spark, str(tmp_path / "absent.csv"), "purchase_history")
+    # A cost that is not a number, made up for the test.
+    bad = tmp_path / "bad.csv"
+    bad.write_text(good.read_text().replace(",20,", ",twenty,"))
+    with pytest.raises(Exception):
+        read_csv_table(spark, str(bad), "purchase_history").collect()
