@@ -26,14 +26,12 @@ def _col(c: Column | str) -> Column:
 def parse_strict_date(text: Column | str) -> Column:
     """Date from text written exactly yyyy-MM-dd naming a real calendar day, else null.
 
-    The pattern test rejects other layouts and surrounding blanks; formatting the
-    parsed date back and comparing rejects days such as 2021-02-30 that a lenient
-    parser would roll over.
+    The pattern test rejects other layouts, one-digit months or days and surrounding
+    blanks; the pattern-based parser resolves strictly, so days such as 2021-02-30
+    give null instead of rolling over.
     """
     t = _col(text)
-    parsed = F.try_to_date(t, "yyyy-MM-dd")
-    ok = t.rlike(DATE_TEXT_PATTERN) & (F.date_format(parsed, "yyyy-MM-dd") == t)
-    return F.when(ok, parsed)
+    return F.when(t.rlike(DATE_TEXT_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def season(date: Column | str) -> Column:
