@@ -59,8 +59,12 @@ def scoring_features(history: DataFrame, scoring: DataFrame, customer_lookup: Da
     enter a new row's customer features, and order sizes only need the batch's
     orders.  The two trained features come from the lookups; numeric nulls become 0.
     """
-    batch_customers = scoring.where(F.col("CustomerID").isNotNull()).select("CustomerID").distinct()
-    batch_orders = scoring.where(F.col("OrderID").isNotNull()).select("OrderID").distinct()
+    # A batch mentions far fewer customers and orders than the history holds; when the
+    # measured key sets are small they are broadcast and the history is filtered in
+    # place, without a shuffle.
+    batch_customers = broadcast_if_small(
+        scoring.where(F.col("CustomerID").isNotNull()).select("CustomerID").distinct())
+    batch_orders = broadcast_if_small(scoring.where(F.col("OrderID").isNotNull()).select("OrderID").distinct())
     relevant = history.join(batch_customers, "CustomerID", "left_semi")
     stack = tagged_union(relevant, scoring)
 

@@ -16,7 +16,7 @@ def _cases():
     for mod_name in MODULES:
         mod = importlib.import_module(mod_name)
         for attr in sorted(dir(mod)):
-            if attr.endswith("_SQL") and attr[:-4].islower() is False and hasattr(mod, attr[:-4].lower()):
+            if attr.endswith("_SQL") and attr.isupper() and hasattr(mod, attr[:-4].lower()):
                 yield pytest.param(mod_name, attr[:-4].lower(), id=f"{mod_name.rsplit('.', 1)[1]}.{attr[:-4].lower()}")
 
 
