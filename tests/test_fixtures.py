@@ -236,3 +236,18 @@ def test_csv_reader_fails_fast(spark, tmp_path):
     bad.write_text(good.read_text().replace(",20,", ",twenty,"))
     with pytest.raises(Exception):
         read_csv_table(spark, str(bad), "purchase_history").collect()
+
+
+def test_ingest_fails_clearly_on_missing_or_empty_input(spark, small_dir, tmp_path):
+    from restock.plans.ingest import ingest_and_validate
+    from restock.sources.tables import MissingInputError, read_table
+    empty_dir = tmp_path / "empty"
+    read_table(spark, small_dir, "purchase_history").limit(0).write.parquet(str(empty_dir / "purchase_history.parquet"))
+    read_table(spark, small_dir, "scoring_batch").write.parquet(str(empty_dir / "scoring_batch.parquet"))
+    with pytest.raises(MissingInputError, match="no rows"):
+        ingest_and_validate(spark, str(empty_dir), out_dir=str(tmp_path / "out"))
+    with pytest.raises(MissingInputError):
+        ingest_and_validate(spark, str(tmp_path / "absent"), out_dir=str(tmp_path / "out"))
+    counts = ingest_and_validate(spark, small_dir, out_dir=str(tmp_path / "out"))
+    assert counts.count() == 30
+    assert spark.read.parquet(str(tmp_path / "out" / "typed_scoring")).columns[-1] == "ReceivedAt"
