@@ -41,6 +41,7 @@ FEATURE_COLUMNS = ["msrp", "RepeatReturnFlag", "MultiItemOrder", "Season", "Cust
                    "AvgDaysBetweenOrders"]
 
 RECENT_ROWS = 10
+LABEL_FEATURES = ["RepeatReturnFlag", "ProductReturnRate", "RecentReturnRate"]
 
 
 def row_features(df: DataFrame, holiday_start: dt.date = HOLIDAY_START,
@@ -192,17 +193,28 @@ def customer_history(df: DataFrame, customer: str = "CustomerID", date: str = "O
 
 def feature_table(df: DataFrame, department_lookup: DataFrame | None = None,
                   holiday_start: dt.date = HOLIDAY_START, holiday_end: dt.date = HOLIDAY_END,
-                  prefix_len: int = 2, segment_rows: int = 1_000_000) -> DataFrame:
+                  prefix_len: int = 2, segment_rows: int = 1_000_000, point_in_time: bool = False) -> DataFrame:
     """The 12 typed columns plus the 15 features, one row per input row.
 
     `department_lookup` (ProductDepartment, ProductReturnRate) defaults to the rates
-    of `df` itself, as in training.
+    of `df` itself, as in training.  With `point_in_time`, RepeatReturnFlag,
+    ProductReturnRate and RecentReturnRate use only rows of strictly earlier days
+    (`restock.operators.lookups.point_in_time_features`), so no row sees its own or a
+    later label; use it to judge model quality without leakage.
     """
-    rates = department_lookup if department_lookup is not None else department_rates(df)
     extra = [c for c in df.columns if c not in HISTORY_COLUMNS]
-    with_rows = row_features(df, holiday_start, holiday_end)
+    present = [c for c in HISTORY_COLUMNS if c in df.columns]
+    source = df
+    if point_in_time:
+        from restock.operators.lookups import point_in_time_features
+        source = point_in_time_features(df).withColumnsRenamed(
+            {c: f"_pit_{c}" for c in LABEL_FEATURES})
+    rates = department_lookup if department_lookup is not None else department_rates(df)
+    with_rows = row_features(source, holiday_start, holiday_end)
     history = customer_history(with_rows, prefix_len=prefix_len, segment_rows=segment_rows)
     with_orders = order_size_flag(history, sizes=order_sizes(df))
-    with_rates = attach_department_rate(with_orders, rates)
-    present = [c for c in HISTORY_COLUMNS if c in df.columns]
-    return with_rates.select(*present, *FEATURE_COLUMNS, *extra)
+    if point_in_time:
+        out = with_orders.drop(*LABEL_FEATURES).withColumnsRenamed({f"_pit_{c}": c for c in LABEL_FEATURES})
+    else:
+        out = attach_department_rate(with_orders, rates)
+    return out.select(*present, *FEATURE_COLUMNS, *extra)

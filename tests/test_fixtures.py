@@ -251,3 +251,12 @@ def test_ingest_fails_clearly_on_missing_or_empty_input(spark, small_dir, tmp_pa
     counts = ingest_and_validate(spark, small_dir, out_dir=str(tmp_path / "out"))
     assert counts.count() == 30
     assert spark.read.parquet(str(tmp_path / "out" / "typed_scoring")).columns[-1] == "ReceivedAt"
+
+
+def test_point_in_time_feature_table_ignores_own_label(spark, six):
+    flipped = six.withColumn("Returned", F.when(F.col("ID") == "t1", 1 - F.col("Returned")).otherwise(F.col("Returned")))
+    cols = ["ID", "RepeatReturnFlag", "ProductReturnRate", "RecentReturnRate", "OrderFrequency", "msrp"]
+    a = {r["ID"]: r for r in feat.feature_table(six, point_in_time=True).select(*cols).collect()}
+    b = {r["ID"]: r for r in feat.feature_table(flipped, point_in_time=True).select(*cols).collect()}
+    assert a["t1"] == b["t1"]
+    assert a["t1"]["RecentReturnRate"] == pytest.approx(0.5) and a["t1"]["OrderFrequency"] == 3
