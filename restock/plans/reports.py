@@ -316,3 +316,21 @@ BRIER_SCORE_SQL = with_features("""
 SELECT 'RecentReturnRate' AS score, count(*) AS n, avg(pow(RecentReturnRate - Returned, 2)) AS brier,
   -avg(pow(RecentReturnRate - Returned, 2)) AS neg_brier
 FROM features WHERE RecentReturnRate IS NOT NULL AND Returned IS NOT NULL""")
+
+
+def label_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of each label-based feature as a score, as trained and point in time.
+
+    The trained features include the row's own label, so their AUC overstates what a
+    model can learn; the point-in-time forms use strictly earlier days only.  One row
+    per feature and form, from one grouped AUC pass over the unpivoted scores.
+    """
+    history = typed_history(spark, data_dir)
+    names = ["RecentReturnRate", "ProductReturnRate", "RepeatReturnFlag"]
+    trained = feat.feature_table(history).select("Returned", *[F.col(c).cast("double").alias(c) for c in names])
+    pit = feat.feature_table(history, point_in_time=True).select(
+        "Returned", *[F.col(c).cast("double").alias(c) for c in names])
+    long = (trained.unpivot(["Returned"], names, "feature", "score").withColumn("form", F.lit("as_trained"))
+            .unionByName(pit.unpivot(["Returned"], names, "feature", "score")
+                         .withColumn("form", F.lit("point_in_time"))))
+    return metrics.roc_auc(long, "score", "Returned", by=["feature", "form"]).orderBy("feature", "form")
