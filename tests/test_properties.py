@@ -134,3 +134,18 @@ def test_approx_quartiles_within_rank_error(spark, data_root):
             at_or_below = sum(1 for x in values if x <= v) / n
             below = sum(1 for x in values if x < v) / n
             assert at_or_below >= q - 0.01 and below <= q + 0.01
+
+
+def test_hot_customer_spans_segments_exactly(spark, data_root, tmp_path):
+    from oracle import assert_same_rows, run_sql
+    from restock.plans.features import FEATURE_TABLE_SQL
+    from restock.sources.tables import read_table
+    from restock.sources.typed import typed_items
+    raw = read_table(spark, f"{data_root}/sf0.01", "purchase_history")
+    # A made-up hot account: a third of the rows move to one customer.
+    hot = raw.withColumn("CustomerID", F.when(F.abs(F.xxhash64("ID")) % 3 == 0, F.lit("HOT-ACCOUNT"))
+                         .otherwise(F.col("CustomerID")))
+    hot.coalesce(2).write.parquet(str(tmp_path / "purchase_history.parquet"))
+    df = typed_items(spark.read.parquet(str(tmp_path / "purchase_history.parquet")))
+    out = feat.feature_table(df, segment_rows=500, prefix_len=1)
+    assert_same_rows(out, run_sql(str(tmp_path), FEATURE_TABLE_SQL))
