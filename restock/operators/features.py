@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from restock.functions.calendar import HOLIDAY_END, HOLIDAY_START, age_in_years, holiday_flag, season, weekday_name
 from restock.functions.pricing import msrp, price_sensitivity
 from restock.operators.joins import broadcast_if_small, left_lookup
+from restock.operators.pointintime import point_in_time_features
 from restock.operators.sequence import NULL_DATE_KEY, in_day_order, segment_frame
 from restock.sources.typed import HISTORY_COLUMNS
 
@@ -176,6 +177,7 @@ def customer_history(df: DataFrame, customer: str = "CustomerID", date: str = "O
         F.datediff(date, "FirstOrderDate").alias("DaysSinceFirstOrder"),
     )
 
+    lone_gap = F.lit(None).cast("int") if first_gap is None else F.lit(first_gap)
     anonymous = df.where(F.col(customer).isNull()).withColumns({
         "OrderFrequency": F.lit(1).cast("bigint"),
         "CustomerLifetimeValue": F.coalesce(F.col("PurchasePrice"), F.lit(0.0)),
@@ -184,8 +186,8 @@ def customer_history(df: DataFrame, customer: str = "CustomerID", date: str = "O
         "PreviousOrderDate": F.lit(None).cast("date"),
         "RecentReturnRate": F.col(label).cast("double"),
         "RepeatReturnFlag": F.lit(0),
-        "DaysBetweenOrders": F.lit(0),
-        "AvgDaysBetweenOrders": F.lit(0.0),
+        "DaysBetweenOrders": lone_gap,
+        "AvgDaysBetweenOrders": lone_gap.cast("double"),
         "DaysSinceFirstOrder": F.when(F.col(date).isNotNull(), F.lit(0)),
     })
     return known_out.unionByName(anonymous)
@@ -206,7 +208,6 @@ def feature_table(df: DataFrame, department_lookup: DataFrame | None = None,
     present = [c for c in HISTORY_COLUMNS if c in df.columns]
     source = df
     if point_in_time:
-        from restock.operators.lookups import point_in_time_features
         source = point_in_time_features(df).withColumnsRenamed(
             {c: f"_pit_{c}" for c in LABEL_FEATURES})
     rates = department_lookup if department_lookup is not None else department_rates(df)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from restock.functions.calendar import age_in_years, holiday_flag as holiday_expr, season, weekday_name
 from restock.functions.pricing import msrp, price_sensitivity
 from restock.operators import features as feat
-from restock.operators.lookups import point_in_time_features as pit_features
+from restock.operators.pointintime import point_in_time_features as pit_features
 from restock.operators.sequence import sequence_rows
 from restock.plans.sql import SEQ_TIES, with_features
 from restock.sources.typed import typed_history

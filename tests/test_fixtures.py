@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from restock.operators import encoding, metrics, profile, quality, stattests
 from restock.operators import features as feat
-from restock.operators.lookups import point_in_time_features
+from restock.operators.pointintime import point_in_time_features
 from restock.sources.tables import PURCHASE_HISTORY_SCHEMA
 from restock.sources.typed import typed_items
 
