@@ -63,6 +63,7 @@ def candidate_fit(spark: SparkSession, data_dir: str, model_name: str) -> DataFr
     spec = MatrixSpec.fit(train, roles["categorical"], roles["continuous"])
     matrix = selection.fit_matrix(train, spec).cache()
     fitted = selection.fit_model(matrix, model, rows=matrix.count())
+    matrix.unpersist()
     return selection.score(fitted, spec, test, ["ID"])
 
 
