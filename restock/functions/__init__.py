@@ -1,0 +1 @@
+"""Column expressions (dates, calendar, prices) and distribution tail probabilities."""

@@ -1,0 +1 @@
+"""DataFrame operators: features, sequencing, joins, quality, profiling, tests, metrics, splits, encoders, models."""

@@ -1,0 +1 @@
+"""Queries and jobs: each function takes (spark, data_dir) and returns a DataFrame."""

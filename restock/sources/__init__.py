@@ -1,0 +1 @@
+"""Declared schemas, typed readers and table writers."""
