@@ -120,3 +120,26 @@ def holdout_model_comparison(spark: SparkSession, data_dir: str, parallelism: in
     train, test = _holdout_sides(spark, data_dir)
     return selection.holdout_comparison(train, test, models, roles["categorical"], roles["continuous"],
                                         parallelism=parallelism)
+
+
+def point_in_time_model_quality(spark: SparkSession, data_dir: str, model_name: str = "gradient_boosting",
+                                parallelism: int = 2) -> DataFrame:
+    """Holdout metrics of one candidate trained on as-trained and on point-in-time features.
+
+    The as-trained label features include each row's own label, which inflates the
+    holdout AUC; the point-in-time features use strictly earlier days only.  Both
+    forms use the same seeded holdout split and the same model settings; one row
+    per form: form, RocAuc, Accuracy, Precision, Recall, F1.
+    """
+    roles = feature_roles(spark, data_dir)
+    model = {m["Model"]: m for m in model_catalog(spark, data_dir)}[model_name]
+    history = typed_history(spark, data_dir)
+    parts = []
+    for form, pit in (("as_trained", False), ("point_in_time", True)):
+        rows = feat.feature_table(history, point_in_time=pit).where(F.col("Returned").isNotNull())
+        rows = splits.holdout_split(rows, HOLDOUT_TEST_SHARE, HOLDOUT_SEED, HISTORY_COLUMNS)
+        table = selection.holdout_comparison(
+            rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test"),
+            [{**model, "Model": form}], roles["categorical"], roles["continuous"], parallelism=parallelism)
+        parts.append(table.select(F.col("Model").alias("form"), "RocAuc", "Accuracy", "Precision", "Recall", "F1"))
+    return parts[0].unionByName(parts[1])
