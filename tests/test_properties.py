@@ -149,3 +149,14 @@ def test_hot_customer_spans_segments_exactly(spark, data_root, tmp_path):
     df = typed_items(spark.read.parquet(str(tmp_path / "purchase_history.parquet")))
     out = feat.feature_table(df, segment_rows=500, prefix_len=1)
     assert_same_rows(out, run_sql(str(tmp_path), FEATURE_TABLE_SQL))
+
+
+def test_left_lookup_spreads_null_keys(spark):
+    from restock.operators.joins import broadcast_if_small, left_lookup
+    rows = spark.createDataFrame([("a", "k1"), ("b", None), ("c", None), ("d", "k9"), ("e", "k1")],
+                                 "ID string, key string")
+    table = spark.createDataFrame([("k1", 10), ("k2", 20)], "key string, v int")
+    for rows_bound in (0, 100):  # shuffle join, then the broadcast of a measured-small table
+        got = {r["ID"]: r["v"] for r in left_lookup(rows, table, "key", broadcast_rows=rows_bound).collect()}
+        assert got == {"a": 10, "b": None, "c": None, "d": None, "e": 10}
+    assert broadcast_if_small(table, 1) is table
