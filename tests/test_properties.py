@@ -160,3 +160,10 @@ def test_left_lookup_spreads_null_keys(spark):
         got = {r["ID"]: r["v"] for r in left_lookup(rows, table, "key", broadcast_rows=rows_bound).collect()}
         assert got == {"a": 10, "b": None, "c": None, "d": None, "e": 10}
     assert broadcast_if_small(table, 1) is table
+
+
+def test_feature_plan_stays_in_the_jvm_and_partitioned(history):
+    plan = feat.feature_table(history)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "SinglePartition" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
