@@ -167,3 +167,14 @@ def test_feature_plan_stays_in_the_jvm_and_partitioned(history):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "SinglePartition" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_history_plans_have_no_single_partition_steps(spark, small_dir, history):
+    from restock.operators.lookups import customer_return_lookup, department_return_lookup, scoring_features
+    from restock.operators.pointintime import point_in_time_features
+    from restock.sources.typed import typed_scoring
+    scoring = scoring_features(history, typed_scoring(spark, small_dir), customer_return_lookup(history),
+                               department_return_lookup(history))
+    for df in (point_in_time_features(history), scoring):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan and "CartesianProduct" not in plan
