@@ -3,122 +3,71 @@
 Spark has no gamma or beta functions, so the p-values of the significance tests are
 evaluated here, on the aggregated rows only (one row per tested feature), through
 Arrow-batched pandas UDFs.  The statistics themselves are Spark aggregates.
-
-The regularised incomplete gamma function uses its power series below a + 1 and a
-continued fraction above; the regularised incomplete beta function uses the
-continued fraction with the symmetry relation, both evaluated with modified Lentz.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10_000
-
-
-def _gamma_series(a: float, x: float) -> float:
-    total = term = 1.0 / a
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_upper_regularized(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a)."""
-    if x <= 0.0:
-        return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_fraction(a, x)
+# Nodes u and weights of the exp-sinh rule: the integral of f over (0, inf) is the sum of
+# weight * f(u).  It is exact to rounding for tails that fall like a power or faster.
+_STEP = 1 / 32
+_GRID = np.arange(-4.2, 4.2, _STEP)
+_NODES = np.exp(np.pi / 2 * np.sinh(_GRID))
+_WEIGHTS = _STEP * np.pi / 2 * np.cosh(_GRID) * _NODES
 
 
 def chi2_sf(statistic: float | None, dof: float | None) -> float | None:
-    """P(X >= statistic) for X chi-square with `dof` degrees of freedom."""
+    """P(X >= statistic) for X chi-square with a whole number `dof` of degrees of freedom.
+
+    Two more degrees of freedom add one term to the probability, starting from the
+    complementary error function (odd) or from nothing (even).
+    """
     if statistic is None or dof is None or math.isnan(statistic) or dof <= 0:
         return None
-    return gamma_upper_regularized(dof / 2.0, statistic / 2.0)
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_regularized(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularised incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
+    if dof != int(dof):
+        raise ValueError(f"degrees of freedom must be a whole number, not {dof}")
+    if statistic <= 0:
         return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
+    half = statistic / 2
+    if math.isinf(half):
+        return 0.0
+    odd = int(dof) % 2
+    powers = np.arange(int(dof) // 2) + odd / 2
+    terms = [math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in powers]
+    return min(1.0, math.fsum([math.erfc(math.sqrt(half)) if odd else 0.0, *terms]))
+
+
+def _log_gamma_step(z: float) -> float:
+    """log(Gamma(z + 1/2) / Gamma(z)), by its asymptotic series where the logarithms would cancel."""
+    if z < 1000:
+        return math.lgamma(z + 0.5) - math.lgamma(z)
+    return 0.5 * math.log(z) - 1 / (8 * z) + 1 / (192 * z**3)
 
 
 def t_two_sided(t: float | None, dof: float | None) -> float | None:
-    """P(|T| >= |t|) for T Student t with `dof` degrees of freedom (real dof allowed)."""
+    """P(|T| >= |t|) for T Student t with `dof` degrees of freedom (real dof allowed).
+
+    The density is integrated from |t| on, relative to its value there, so that very small
+    probabilities and very large samples keep their precision.
+    """
     if t is None or dof is None or math.isnan(t) or math.isnan(dof) or dof <= 0:
         return None
     if math.isinf(t):
         return 0.0
-    return beta_regularized(dof / 2.0, 0.5, dof / (dof + t * t))
+    start = abs(t)
+    power = (dof + 1) / 2
+    # (dof + u^2) / (dof + start^2) - 1 for u = start + node, without cancellation.
+    growth = _NODES * (2 * start + _NODES) / (dof + start * start)
+    tail = float(np.sum(_WEIGHTS * np.exp(-power * np.log1p(growth))))
+    log_density = _log_gamma_step(dof / 2) - 0.5 * math.log(math.pi * dof) - power * math.log1p(start * start / dof)
+    return min(1.0, 2 * tail * math.exp(log_density))
 
 
 def _apply(fn, a: pd.Series, b: pd.Series) -> pd.Series:

@@ -11,7 +11,7 @@ Feature set (all computed from typed item rows):
 * per department: ProductReturnRate (mean label)
 
 The label-based features include the row's own label, as the original training
-job defines them; `restock.operators.lookups.point_in_time_features` gives the
+job defines them; `restock.operators.pointintime.point_in_time_features` gives the
 leak-free variant.
 
 Execution plan: per-customer totals come from a grouped aggregate over *blocks*
@@ -150,7 +150,7 @@ def customer_history(df: DataFrame, customer: str = "CustomerID", date: str = "O
         F.sum("_dated").over(whole).alias("_dated_rows"),
     )
     sequenced = (numbered.join(block_info, block, "inner")
-                 .withColumn("seq", (F.col("_off") + F.col("_r")).cast("int"))
+                 .withColumn("seq", (F.col("_off") + F.col("_r")).cast("bigint"))
                  .drop("_r", "_off", "_day", "_pre"))
 
     framed, w = segment_frame(sequenced, customer, "seq", halo=recent_rows - 1, segment_rows=segment_rows)
@@ -182,7 +182,7 @@ def customer_history(df: DataFrame, customer: str = "CustomerID", date: str = "O
         "OrderFrequency": F.lit(1).cast("bigint"),
         "CustomerLifetimeValue": F.coalesce(F.col("PurchasePrice"), F.lit(0.0)),
         "FirstOrderDate": F.col(date),
-        "seq": F.lit(1),
+        "seq": F.lit(1).cast("bigint"),
         "PreviousOrderDate": F.lit(None).cast("date"),
         "RecentReturnRate": F.col(label).cast("double"),
         "RepeatReturnFlag": F.lit(0),
@@ -201,7 +201,7 @@ def feature_table(df: DataFrame, department_lookup: DataFrame | None = None,
     `department_lookup` (ProductDepartment, ProductReturnRate) defaults to the rates
     of `df` itself, as in training.  With `point_in_time`, RepeatReturnFlag,
     ProductReturnRate and RecentReturnRate use only rows of strictly earlier days
-    (`restock.operators.lookups.point_in_time_features`), so no row sees its own or a
+    (`restock.operators.pointintime.point_in_time_features`), so no row sees its own or a
     later label; use it to judge model quality without leakage.
     """
     extra = [c for c in df.columns if c not in HISTORY_COLUMNS]

@@ -45,6 +45,10 @@ def _partials(matrix: DataFrame, w: np.ndarray, with_hessian: bool) -> np.ndarra
     return np.zeros(size) if total is None else total.toArray()
 
 
+class NotConvergedError(RuntimeError):
+    """The solver ran out of steps before it met its tolerance."""
+
+
 def fit_l2_logistic(matrix: DataFrame, n_features: int, c: float = 1.0, max_iter: int = 50,
                     tol: float = 1e-12) -> tuple[np.ndarray, float]:
     """(coefficients, intercept) minimising the objective above on an assembled matrix.
@@ -73,5 +77,5 @@ def fit_l2_logistic(matrix: DataFrame, n_features: int, c: float = 1.0, max_iter
             t /= 2.0
         w = candidate
         if np.max(np.abs(t * step)) <= tol * (1.0 + np.max(np.abs(w))):
-            break
-    return w[:-1], float(w[-1])
+            return w[:-1], float(w[-1])
+    raise NotConvergedError(f"no minimum within {max_iter} Newton steps")

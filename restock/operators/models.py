@@ -15,7 +15,7 @@ single-machine libraries.  Each maps onto a distributed Spark ML estimator:
 * binned_boosting      -> GBTClassifier with up to 255 bins and a minimum leaf size; a leaf
                           budget of n leaves maps to a depth of ceil(log2(n))
 * logistic_regression  -> LogisticRegression, L2 with regParam = 1 / (C * rows), unstandardised
-* nearest_neighbours   -> restock.operators.knn (exact k-nearest neighbours)
+* nearest_neighbours   -> no estimator
 
 `min_samples_split` has no Spark equivalent and is rejected.
 """
@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from restock.operators import encoding
 
 MAX_TREE_DEPTH = 30
-DEFAULT_FOREST_DEPTH = 12  # unlimited depth in the original; Spark trees stop at 30 levels
 DEFAULT_SEED = 7
 
 
@@ -43,7 +42,9 @@ class UnsupportedSetting(ValueError):
 
 
 def _depth(v) -> int:
-    return max(1, min(MAX_TREE_DEPTH, int(v)))
+    if not 1 <= int(v) <= MAX_TREE_DEPTH:
+        raise UnsupportedSetting(f"tree depth {v} is outside 1 to {MAX_TREE_DEPTH}")
+    return int(v)
 
 
 def estimator_for(family: str, model: str, params: dict, rows: int | None = None, seed: int = DEFAULT_SEED,
@@ -54,7 +55,9 @@ def estimator_for(family: str, model: str, params: dict, rows: int | None = None
     if family == "forest":
         kw = {"numTrees": int(p.pop("n_estimators", 100)), "bootstrap": bool(p.pop("bootstrap", True)),
               "featureSubsetStrategy": str(p.pop("max_features", "sqrt")),
-              "maxDepth": _depth(p.pop("max_depth", DEFAULT_FOREST_DEPTH)), "seed": seed}
+              "maxDepth": _depth(p.pop("max_depth", MAX_TREE_DEPTH)), "seed": seed,
+              # Deep levels have many nodes; more memory for their statistics means fewer passes.
+              "maxMemoryInMB": 1024}
         if "min_samples_leaf" in p:
             kw["minInstancesPerNode"] = int(p.pop("min_samples_leaf"))
         _reject(p)

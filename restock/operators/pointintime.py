@@ -56,7 +56,7 @@ def point_in_time_features(df: DataFrame, customer: str = "CustomerID", departme
     offsets = sizes.select(*block, F.coalesce(F.sum("_n").over(
         Window.partitionBy(customer).orderBy("_day", "_pre").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_off"))
-    seqd = numbered.join(offsets, block).withColumn("seq", (F.col("_off") + F.col("_r")).cast("int"))
+    seqd = numbered.join(offsets, block).withColumn("seq", (F.col("_off") + F.col("_r")).cast("bigint"))
     framed, w = segment_frame(seqd, customer, "seq", halo=10, segment_rows=segment_rows)
     starts = (framed.withColumn("_prev10", F.avg(lab.cast("double")).over(w.rowsBetween(-10, -1)))
               .where(~F.col("_halo") & (F.col("_r") == 1))

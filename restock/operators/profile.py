@@ -69,15 +69,15 @@ def categorical_summary(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Two grouped aggregates: (column, value) counts, then per column.  The second one
     combines map-side too, so a column with billions of distinct values does not end
-    up in one task.
+    up in one task.  A column of nulls keeps its row, without a most frequent value.
     """
-    long = unpivot_values(df, columns, value_type="string").where(F.col("value").isNotNull())
+    long = unpivot_values(df, columns, value_type="string")
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    best = F.min_by(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v")),
-                    F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v")))
+    known = F.col("value").isNotNull()
+    best = F.min(F.when(known, F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))))
     return counts.groupBy("column").agg(
-        F.sum("n").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
+        F.sum(F.when(known, F.col("n")).otherwise(0)).alias("count"),
+        F.count("value").alias("unique"),
         best.alias("_best"),
     ).select("column", "count", "unique", F.col("_best.v").alias("top"), (-F.col("_best.neg")).alias("freq"))
 

@@ -55,7 +55,7 @@ def sequence_rows(df: DataFrame, customer: str = "CustomerID", date: str = "Orde
     """
     keyed = (df.withColumn("_day", _day_key(date))
              .withColumn("_pre", F.substring(F.col(row_id), 1, prefix_len)))
-    anonymous = keyed.where(F.col(customer).isNull()).withColumn(seq_col, F.lit(1))
+    anonymous = keyed.where(F.col(customer).isNull()).withColumn(seq_col, F.lit(1).cast("bigint"))
     known = keyed.where(F.col(customer).isNotNull())
 
     block = [customer, "_day", "_pre"]
@@ -67,7 +67,7 @@ def sequence_rows(df: DataFrame, customer: str = "CustomerID", date: str = "Orde
     offsets = sizes.select(*block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
 
     sequenced = (numbered.join(offsets, block, "inner")
-                 .withColumn(seq_col, (F.col("_off") + F.col("_r")).cast("int"))
+                 .withColumn(seq_col, (F.col("_off") + F.col("_r")).cast("bigint"))
                  .drop("_r", "_off"))
     return sequenced.unionByName(anonymous)
 

@@ -85,7 +85,7 @@ ORDER_SIZE_FLAG_SQL = with_features("SELECT ID, OrderID, MultiItemOrder FROM fea
 def customer_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based position of each row in its customer's (OrderDate, ID) order."""
     df = typed_history(spark, data_dir).select("ID", "CustomerID", "OrderDate", "Returned")
-    return sequence_rows(df).select("ID", "CustomerID", "OrderDate", "seq")
+    return sequence_rows(df).select("ID", "CustomerID", "OrderDate", F.col("seq").cast("int"))
 
 
 CUSTOMER_SEQUENCE_SQL = with_features("SELECT ID, CustomerID, OrderDate, seq FROM features")

@@ -11,7 +11,7 @@ from restock.operators.logistic import fit_l2_logistic
 from restock.operators.models import MatrixSpec
 from restock.plans.encoders import feature_roles
 from restock.sources.tables import read_table
-from restock.sources.typed import HISTORY_COLUMNS, typed_history
+from restock.sources.typed import HISTORY_COLUMNS, ITEM_COLUMNS, typed_history
 
 HOLDOUT_SEED = 42
 HOLDOUT_TEST_SHARE = 0.4
@@ -29,9 +29,9 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded 60 / 40 train / test side of each labelled history row, by row content."""
+    """Seeded 60 / 40 train / test side of each labelled history row, by row content without the label."""
     rows = typed_history(spark, data_dir).where(F.col("Returned").isNotNull())
-    return splits.holdout_split(rows, HOLDOUT_TEST_SHARE, HOLDOUT_SEED, HISTORY_COLUMNS).select("ID", "side")
+    return splits.holdout_split(rows, HOLDOUT_TEST_SHARE, HOLDOUT_SEED, ITEM_COLUMNS).select("ID", "side")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def search_space_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _holdout_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = splits.holdout_split(labelled_features(spark, data_dir), HOLDOUT_TEST_SHARE, HOLDOUT_SEED,
-                                HISTORY_COLUMNS)
+                                ITEM_COLUMNS)
     return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 
@@ -137,7 +137,7 @@ def point_in_time_model_quality(spark: SparkSession, data_dir: str, model_name:
     parts = []
     for form, pit in (("as_trained", False), ("point_in_time", True)):
         rows = feat.feature_table(history, point_in_time=pit).where(F.col("Returned").isNotNull())
-        rows = splits.holdout_split(rows, HOLDOUT_TEST_SHARE, HOLDOUT_SEED, HISTORY_COLUMNS)
+        rows = splits.holdout_split(rows, HOLDOUT_TEST_SHARE, HOLDOUT_SEED, ITEM_COLUMNS)
         table = selection.holdout_comparison(
             rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test"),
             [{**model, "Model": form}], roles["categorical"], roles["continuous"], parallelism=parallelism)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from restock.operators import features as feat
 from restock.operators import metrics, profile, stattests
-from restock.plans.sql import with_features
-from restock.sources.typed import DATE_COLUMNS, TEXT_COLUMNS, typed_history
+from restock.plans.sql import DISTINCT_HISTORY_SQL, with_features
+from restock.sources.tables import read_table
+from restock.sources.typed import DATE_COLUMNS, TEXT_COLUMNS, typed_history, typed_items
 
 NUMERIC_COLUMNS = ["ProductCost", "DiscountPct", "PurchasePrice", "Returned"]
 AMOUNT_COLUMNS = ["ProductCost", "DiscountPct", "PurchasePrice"]
@@ -334,3 +335,26 @@ def label_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(pit.unpivot(["Returned"], names, "feature", "score")
                          .withColumn("form", F.lit("point_in_time"))))
     return metrics.roc_auc(long, "score", "Returned", by=["feature", "form"]).orderBy("feature", "form")
+
+
+def monthly_refund_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What returns cost: sales, refunds and refund rate per month and product department.
+
+    A delivered row that repeats another in every column is the same sale.
+    """
+    returned = F.coalesce(F.col("Returned") == 1, F.lit(False))
+    totals = (typed_items(read_table(spark, data_dir, "purchase_history").distinct())
+              .groupBy(F.trunc("OrderDate", "month").alias("month"), "ProductDepartment")
+              .agg(F.count("*").alias("Items"), F.coalesce(F.sum("PurchasePrice"), F.lit(0.0)).alias("Sales"),
+                   F.coalesce(F.sum(F.when(returned, F.col("PurchasePrice"))), F.lit(0.0)).alias("Refunds")))
+    return totals.withColumn("RefundPercent", F.when(F.col("Sales") > 0, 100 * F.col("Refunds") / F.col("Sales")))
+
+
+MONTHLY_REFUND_REPORT_SQL = f"""
+SELECT CAST(date_trunc('month', OrderDate) AS DATE) AS month, ProductDepartment, count(*) AS Items,
+       coalesce(sum(PurchasePrice), 0) AS Sales,
+       coalesce(sum(PurchasePrice) FILTER (Returned = 1), 0) AS Refunds,
+       CASE WHEN sum(PurchasePrice) > 0
+            THEN 100 * coalesce(sum(PurchasePrice) FILTER (Returned = 1), 0) / sum(PurchasePrice) END AS RefundPercent
+FROM ({DISTINCT_HISTORY_SQL}) GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ def _typed_select(source: str, extra: str) -> str:
 
 # purchase_history with working types: strict yyyy-MM-dd dates, NaN amounts as NULL.
 TYPED_HISTORY_SQL = _typed_select("purchase_history", "Returned")
+DISTINCT_HISTORY_SQL = _typed_select("(SELECT DISTINCT * FROM purchase_history)", "Returned")
 TYPED_SCORING_SQL = _typed_select("scoring_batch", "ReceivedAt")
 
 def _obs(d: str) -> str:

@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from restock.plans.bundle import fit_bundle
 from restock.plans.encoders import feature_roles
 from restock.plans.modeling import FOLD_SEED, model_catalog
 from restock.sources.sinks import output_dir, write_table
-from restock.sources.tables import read_table
+from restock.sources.tables import read_table, table_path
 from restock.sources.typed import typed_history
 
 COMPARISON_FOLDS = 8
@@ -37,8 +39,24 @@ FAMILY_FOLDS = 3
 METRICS = ["RocAuc", "Accuracy", "Precision", "Recall", "F1", "Brier"]
 
 
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the names, sizes and times of the files training reads."""
+    jvm = spark.sparkContext._jvm
+    digest = hashlib.sha256()
+    for table in ("purchase_history", "model_catalog", "search_space", "feature_roles"):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        digest.update(repr(sorted(found)).encode())
+    return digest.hexdigest()[:16]
+
+
 def training_dir(spark: SparkSession, data_dir: str) -> str:
-    return output_dir(spark, data_dir, "training")
+    """Folder of all training outputs; changed input files lead to a new one, never to old results."""
+    return output_dir(spark, data_dir, f"training-{_fingerprint(spark, data_dir)}")
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -143,9 +161,9 @@ def random_search_tuning(spark: SparkSession, data_dir: str, trials: int = SEARC
     best_row = spark.createDataFrame([(chosen, float(best["RocAuc"]), float(best["Brier"]),
                                        search.settings_json(settings))],
                                      "Model string, RocAuc double, Brier double, Parameters string")
-    write_table(best_row, f"{out}/best_model", 1)
     history = typed_history(spark, data_dir)
     fit_bundle(history, rows, model, settings, roles["categorical"], roles["continuous"]).save(f"{out}/bundle")
+    write_table(best_row, f"{out}/best_model", 1)
     return spark.read.parquet(f"{out}/best_model")
 
 

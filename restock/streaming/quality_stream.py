@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +52,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     keys = _batch_keys(batch)
     try:
         seen = spark.read.parquet(keys_path).where(F.col("batch") < batch_id).select("column", "is_null", "value")
-    except Exception:  # no earlier batch has written keys yet
-        seen = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        seen = None  # no earlier batch has written keys yet
     if seen is not None:
         marked = keys.join(seen.withColumn("_seen", F.lit(True)), ["column", "is_null", "value"], "left")
     else:
@@ -78,13 +81,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
 
 
 def run_quality_stream(spark: SparkSession, source: str, state_dir: str, dataset: str = "test",
-                       as_of: dt.date = dt.date(2025, 6, 30), files_per_trigger: int = 1) -> DataFrame:
+                       as_of: dt.date = dt.date(2025, 6, 30), files_per_trigger: int | None = None) -> DataFrame:
     """Stream `source` (Parquet files of the scoring feed) to completion; return the final counts.
 
     `state_dir` holds the stream checkpoint and the count tables; running again with
-    the same folder resumes after the last committed batch.
+    the same folder resumes after the last committed batch.  A batch takes all files that
+    have arrived, or at most `files_per_trigger`.
     """
-    reader = spark.readStream.schema(SCORING_BATCH_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCORING_BATCH_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if source.endswith(".parquet"):
         # The file source watches folders or glob patterns; a one-file pattern names the table file.
         source = source[:-1] + "[t]"
