@@ -122,11 +122,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     seeds = named.mapInArrow(_seeds, "seed long, doc_id long")
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
     routes = stored(seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")))
-    # Both joins below read the same shuffle of the texts.
+    # Windows are cheap to make and large to keep, so each of the two steps makes them anew.
     windows = (docs.join(routes, "doc_id", "left").where("seeds IS NOT NULL").select("doc_id", "text", "seeds")
                .mapInArrow(_windows, "window long, doc_id long, at int"))
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    matches = (windows.join(first, "window").where("doc_id > low")
-               .groupBy("doc_id").agg(F.collect_set("at").alias("matches")))
+    first = stored(windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                   .where("low < high").select("window", "low"))
+    matches = stored(windows.join(first, "window").where("doc_id > low")
+                     .groupBy("doc_id").agg(F.collect_set("at").alias("matches")))
     return docs.join(matches, "doc_id", "left").select("doc_id", "text", "matches").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept_text string, spans array<struct<start:int,end:int>>")
