@@ -22,10 +22,13 @@ LANGUAGE_FACTORS = {"lang": {"de": 1.25, "fr": 1.25, "es": 1.25}}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that score below 0.5 on toxicity, learnt from the labelled ones among them."""
+    """All documents but those that score above 0.5 on toxicity, learnt from the labelled ones among them.
+
+    Without any label every text scores 0.5, so all documents stay.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     weights = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return docs.where(toxicity_score(F.col("text"), weights) < 0.5)
+    return docs.where(toxicity_score(F.col("text"), weights) <= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
