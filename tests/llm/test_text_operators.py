@@ -284,3 +284,10 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, data_root):
         docs = after
     last = corpus_pipeline.run(spark, folder)
     assert last.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_pipeline_keeps_everything_when_nothing_is_labelled(spark, docs, tmp_path):
+    import corpus_pipeline
+
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
