@@ -89,56 +89,51 @@ def parse_phrases(texts: list[bytes]) -> Phrases:
     return Phrases(*map(np.concatenate, zip(*found, strict=True)))
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], Phrases]]:
+def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where every phrase stands, and whether it opens there: is the first such one of its document."""
     for whole in batches:
         for begin in range(0, len(whole), 200):
             batch = whole.slice(begin, 200)
-            texts = [(t or "").encode() for t in batch["text"].to_pylist()]
-            yield batch, texts, parse_phrases(texts)
-
-
-def _triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, _, phrases in _parsed(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(phrases.trigger.view(np.int64)), pa.array(batch["doc_id"].to_numpy()[phrases.text])], ["trigger", "doc_id"])
+            trigger, name, text, at, starts = parse_phrases([(t or "").encode() for t in batch["text"].to_pylist()])
+            opens = np.zeros(len(name), dtype=bool)
+            opens[np.unique(mix(name + text.astype(U64)), return_index=True)[1]] = True
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(trigger.view(np.int64)), pa.array(name.view(np.int64)), pa.array(batch["doc_id"].to_numpy()[text]),
+                 pa.array(at), pa.array(starts.astype(np.int32)), pa.array(opens)],
+                ["trigger", "name", "doc_id", "at", "starts", "opens"])
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every phrase whose trigger occurs more than once in the corpus."""
-    for batch, texts, phrases in _parsed(batches):
-        known = batch["triggers"]
-        owners = np.repeat(np.arange(len(batch), dtype=U64), known.value_lengths().to_numpy())
-        known = mix(known.flatten().to_numpy().view(U64) + owners)
-        use = np.flatnonzero(np.isin(mix(phrases.trigger + phrases.text.astype(U64)), known))
-        trigger, name, text, at, starts = (x[use] for x in phrases)
-        cut = [texts[t][a:e] for t, a, e in zip(text.tolist(), at.tolist(), (at + starts + REPEAT_BYTES - 1).tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(trigger.view(np.int64)), pa.array(name.view(np.int64)), pa.array(cut, pa.binary()),
-             pa.array(batch["doc_id"].to_numpy()[text]), pa.array(at), pa.array(starts.astype(np.int32))],
-            ["trigger", "name", "phrase", "doc_id", "at", "starts"])
+def _read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the phrases that `entries` lists for each text."""
+    for batch in batches:
+        for doc_id, text, entries in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "entries")), strict=True):
+            data = (text or "").encode()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([e["task"] for e in entries], pa.int64()), pa.array([doc_id] * len(entries), pa.int64()),
+                 pa.array([e["at"] for e in entries], pa.int64()),
+                 pa.array([data[e["at"] : e["at"] + e["starts"] + REPEAT_BYTES - 1] for e in entries], pa.binary())],
+                ["task", "doc_id", "at", "phrase"])
 
 
 def _sort_dictionary(group):
-    """For each phrase of the dictionary, which of its strings occur earlier in another one.
+    """Byte ranges of the dictionary's phrases whose strings occur earlier in another phrase.
 
     All suffixes of the phrases with REPEAT_BYTES or more are sorted by their first
-    REPEAT_BYTES, so equal strings are neighbours; ties are in corpus order.
+    REPEAT_BYTES, so equal strings are neighbours; ties stay in corpus order.
     """
     import pandas as pd
 
-    group = group.sort_values(["doc_id", "at"], kind="stable")
-    data = [np.frombuffer(p, dtype=np.uint8) for p in group["phrase"]]
-    hashes = [string_hashes(d, REPEAT_BYTES) for d in data]
+    group = group.sort_values(["doc_id", "at"]).drop_duplicates(["doc_id", "at"])
+    hashes = [string_hashes(np.frombuffer(p, dtype=np.uint8), REPEAT_BYTES) for p in group["phrase"]]
     sizes = np.fromiter(map(len, hashes), dtype=np.int64, count=len(hashes))
     phrase = np.repeat(np.arange(len(hashes)), sizes)
-    start = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    place = group["at"].to_numpy()[phrase] + start
+    place = group["at"].to_numpy()[phrase] + np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     strings = np.concatenate(hashes)
-    order = np.lexsort((place, group["doc_id"].to_numpy()[phrase], strings))
-    same = np.append(False, strings[order][1:] == strings[order][:-1])
-    hit = np.sort(order[same])
-    cuts = np.flatnonzero(np.append(True, phrase[hit][1:] != phrase[hit][:-1])) if len(hit) else hit
-    return pd.DataFrame({"name": group["name"].to_numpy()[phrase[hit[cuts]]], "seen": np.split(start[hit], cuts[1:]) if len(hit) else []})
+    order = np.argsort(strings, kind="stable")
+    seen = np.sort(order[1:][strings[order][1:] == strings[order][:-1]])
+    begins = (np.diff(seen, prepend=-2) != 1) | (np.diff(phrase[seen], prepend=-1) != 0)
+    first, last = seen[begins], seen[np.roll(begins, -1)]
+    return pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[phrase[first]], "start": place[first], "end": place[last] + REPEAT_BYTES})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,32 +169,31 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     Texts are parsed into phrases at triggers.  Equal phrases are one entry of a dictionary,
     and every occurrence but the first goes whole.  For the first ones, sorting the
-    dictionary's suffixes shows which of their strings stand in an earlier phrase.  Phrases
-    whose trigger occurs once in the corpus cannot repeat and are never looked up.
+    dictionary's suffixes shows which of their strings stand in an earlier phrase.  Equal
+    strings have equal triggers, so a phrase is looked up only if its trigger occurs more
+    than once in the corpus, and its bytes are read only if other phrases share the trigger.
 
     A null or empty text has no bytes.  doc_id must not repeat; rows without one are left as
     they are; an empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    triggers = docs.where("doc_id IS NOT NULL").mapInArrow(_triggers, "trigger long, doc_id long")
-    common = stored(triggers.groupBy("trigger").agg(F.count("*").alias("times")).where("times > 1").select("trigger"))
-    routes = stored(triggers.join(common, "trigger").groupBy("doc_id").agg(F.collect_set("trigger").alias("triggers")))
-    # Both joins with the texts read the same shuffle of them.
-    phrases = (docs.join(routes, "doc_id", "left").where("triggers IS NOT NULL").select("doc_id", "text", "triggers")
-               .mapInArrow(_phrases, "trigger long, name long, phrase binary, doc_id long, at long, starts int"))
-    dictionary = phrases.groupBy("trigger", "name").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.first("phrase").alias("phrase"))
-    tasks = max(1, common.count() // _PHRASES_PER_TASK)
-    seen = (dictionary.select("name", "phrase", "first.*", F.pmod(F.xxhash64("trigger"), F.lit(tasks)).alias("task"))
-            .groupBy("task").applyInPandas(_sort_dictionary, "name long, seen array<long>"))
-    firsts = stored(dictionary.select("name", F.col("first.doc_id").alias("first_doc"), F.col("first.at").alias("first_at"))
-                    .join(seen, "name", "left"))
-    whole = F.array(F.struct(F.col("at").alias("start"), (F.col("at") + F.col("starts") + REPEAT_BYTES - 1).alias("end")))
-    some = F.transform("seen", lambda s: F.struct((F.col("at") + s).alias("start"), (F.col("at") + s + REPEAT_BYTES).alias("end")))
-    is_first = (F.col("doc_id") == F.col("first_doc")) & (F.col("at") == F.col("first_at"))
-    matches = (phrases.select("name", "doc_id", "at", "starts").join(firsts, "name")
-               .where(~is_first | F.col("seen").isNotNull())
-               .select("doc_id", F.explode(F.when(is_first, some).otherwise(whole)).alias("m"))
-               .groupBy("doc_id").agg(F.collect_list("m").alias("matches")))
+    phrases = docs.where("doc_id IS NOT NULL").mapInArrow(
+        _phrases, "trigger long, name long, doc_id long, at long, starts int, opens boolean")
+    common = stored(phrases.groupBy("trigger").agg(F.count("*").alias("times")).where("times > 1").select("trigger"))
+    repeated = stored(phrases.join(common, "trigger"))
+    firsts = stored(repeated.where("opens").groupBy("trigger", "name").agg(
+        F.min_by("at", "doc_id").alias("at"), F.first("starts").alias("starts"), F.min("doc_id").alias("doc_id")))
+
+    shared = firsts.groupBy("trigger").agg(F.count("*").alias("phrases")).where("phrases > 1").select("trigger")
+    tasks = firsts.count() // _PHRASES_PER_TASK + 1
+    entries = (firsts.join(shared, "trigger").withColumn("task", F.pmod(F.xxhash64("trigger"), F.lit(tasks)))
+               .groupBy("doc_id").agg(F.collect_list(F.struct("task", "at", "starts")).alias("entries")))
+    partly = (docs.join(entries, "doc_id").select("doc_id", "text", "entries")
+              .mapInArrow(_read_phrases, "task long, doc_id long, at long, phrase binary")
+              .groupBy("task").applyInPandas(_sort_dictionary, "doc_id long, start long, end long"))
+    # By place, not by phrase: a phrase that stands everywhere would be one hot key.
+    whole = (repeated.join(firsts, ["doc_id", "at"], "left_anti")
+             .select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("starts") + REPEAT_BYTES - 1).alias("end")))
+    matches = stored(whole.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("matches")))
     return docs.join(matches, "doc_id", "left").select("doc_id", "text", "matches").mapInArrow(
         _cut, "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>")
