@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.llm.encoding import text_encoder
+from restock.llm.storage import stored
 
 #: Lengths are summed in blocks of this many, so that no task holds all distinct lengths.
 BLOCK = 1024
@@ -36,9 +37,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     limit between two lengths A < B, `tokens_kept` grows by `documents_longer` of A for
     each token above A.  An empty table gives an empty histogram.
     """
-    counts = (lengths.groupBy(F.col("n_tokens").alias("length")).agg(F.count("*").alias("documents"))
-              .withColumn("tokens", F.col("length") * F.col("documents"))
-              .withColumn("block", F.floor(F.col("length") / BLOCK)))
+    # Stored, since both the blocks and their rows come from it: texts are encoded once.
+    counts = stored(lengths.groupBy(F.col("n_tokens").alias("length")).agg(F.count("*").alias("documents"))
+                    .withColumn("tokens", F.col("length") * F.col("documents"))
+                    .withColumn("block", F.floor(F.col("length") / BLOCK)))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (counts.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
               .select("block", F.coalesce(F.sum("d").over(later), F.lit(0)).alias("d_after"),
