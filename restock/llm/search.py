@@ -20,11 +20,12 @@ _BLOCK = "part int, block int, width int, ids binary, vectors binary"
 def integer_vectors(rows: DataFrame, scale: int = 1024) -> DataFrame:
     """vec_id and `vector`: each component x becomes floor(scale * x) as a long.
 
-    Vectors that are null, or hold a null, infinite or NaN component, are left out.
+    Vectors that are null, or hold a null, infinite or NaN component, are left out, and so are
+    rows without a vec_id.
     """
     x = F.col("embedding")
     finite = F.forall(x, lambda v: F.coalesce(F.abs(v.cast("double")) < float("inf"), F.lit(False)))
-    return (rows.select("vec_id", "embedding").where(x.isNotNull() & finite)
+    return (rows.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & x.isNotNull() & finite)
             .select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector")))
 
 
@@ -135,11 +136,13 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) ->
     score found then rules out every block whose bound is lower, and the rest are scored.
     The result is exact.  Ties go to the smaller vec_id.  Vectors meet only vectors of the
     same width, rows that share the query's vec_id are its own, and a query with fewer than
-    k others gets them all.  Empty tables give an empty result.
+    k others gets them all.  If several rows have a query's vec_id, the smallest vector, compared
+    component by component, asks for all of them; as neighbours of others each row counts.
+    Rows without a vec_id are left out.  Empty tables give an empty result.
     """
     vectors = integer_vectors(rows, scale)
     blocks = stored(_pack(vectors, BLOCK_ROWS))
-    queries = stored(vectors.where(is_query))
+    queries = stored(vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     groups = _pack(queries, QUERY_ROWS).select("width", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
     extremes = blocks.mapInArrow(_extremes, "part int, block int, width int, high binary, low binary")
     bounds = stored(extremes.join(groups, "width").mapInArrow(

@@ -272,6 +272,22 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert top_k(table.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_top_k_with_repeated_and_missing_ids(spark, monkeypatch):
+    monkeypatch.setattr("restock.llm.search.BLOCK_ROWS", 16)
+    numbers = np.random.default_rng(7)
+    rows = [(i, numbers.normal(size=8).tolist()) for i in range(200)]
+    rows += [(i, numbers.normal(size=8).tolist()) for i in (0, 0, 50, 120)] + [(None, [9.0] * 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    vectors = [(i, np.floor(1024 * np.float32(v).astype(float)).astype(int).tolist()) for i, v in rows if i is not None]
+    found = top_k(table, F.col("vec_id") % 50 == 0, k=6).orderBy("query_id", "rank").collect()
+    expected = []
+    for q in range(0, 200, 50):
+        asked = min(v for i, v in vectors if i == q)
+        best = sorted((-int(np.dot(v, asked)), i) for i, v in vectors if i != q)[:6]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert [tuple(r) for r in found] == expected
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, data_root):
     import corpus_pipeline
 
