@@ -39,13 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones hold; other texts stay as they are."""
-    cut = (remove_repeated_passages(docs).where("n_removed > 0")
-           .select("doc_id", F.struct(F.col("kept_text").alias("text")).alias("cut")))
-    text = F.when(F.col("cut").isNotNull(), F.col("cut.text")).otherwise(F.col("text"))
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("cut").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return joined.select(docs.columns)
+    cut, changed = remove_repeated_passages(docs, with_row=True), F.col("n_removed") > 0
+    values = {c: F.col("row")[c] for c in docs.columns}
+    values["text"] = F.when(changed, F.col("kept_text")).otherwise(values["text"])
+    if "n_chars" in values:
+        values["n_chars"] = F.when(changed, F.length("kept_text")).otherwise(values["n_chars"]).cast("long")
+    return cut.select(*[value.alias(c) for c, value in values.items()])
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from restock.llm.storage import stored
 from restock.llm.wordhash import run_hashes, word_hashes
@@ -17,6 +18,9 @@ WINDOW_WORDS = 13
 #: Words of the short runs that lead from a document to the reference blocks.
 SEED_WORDS = 4
 _GROUP = 200
+#: What names a text: rows may repeat a doc_id, and those with different texts are cut apart.
+_TEXT = ["doc_id", "text_hash"]
+_CUT = "n_words long, n_removed long, kept_text string, spans array<struct<start:int,end:int>>"
 
 
 def _window_seeds(words: np.ndarray) -> np.ndarray:
@@ -46,8 +50,8 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, documents in _documents(batches):
         found = [np.unique(_window_seeds(w)) for w in documents]
-        ids = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["seed", "doc_id"])
+        names = [pa.array(np.repeat(batch[c].to_numpy(), [len(f) for f in found])) for c in _TEXT]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), *names], ["seed", *_TEXT])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,10 +64,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.flatnonzero(known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own) if len(known) else own[:0]
             places.append(at)
             hashes.append(run_hashes(words, WINDOW_WORDS)[at] if len(at) else np.zeros(0, dtype=np.uint64))
-        ids = np.repeat(batch["doc_id"].to_numpy(), [len(p) for p in places])
+        names = [pa.array(np.repeat(batch[c].to_numpy(), [len(p) for p in places])) for c in _TEXT]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(ids), pa.array(np.concatenate(places).astype(np.int32))],
-            ["window", "doc_id", "at"])
+            [pa.array(np.concatenate(hashes).view(np.int64)), *names, pa.array(np.concatenate(places).astype(np.int32))],
+            ["window", *_TEXT, "at"])
 
 
 def parse_factors(matches: list[int]) -> list[tuple[int, int]]:
@@ -100,34 +104,40 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed.append(len(words) - len(kept))
                 texts.append(b" ".join(kept).decode())
                 every.append([{"start": s, "end": e} for s, e in spans])
+            same = [c for c in batch.schema.names if c not in ("text", "matches")]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string()),
-                 pa.array(every, spans_type)], ["doc_id", "n_words", "n_removed", "kept_text", "spans"])
+                [*(batch[c] for c in same), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
+                 pa.array(texts, pa.string()), pa.array(every, spans_type)],
+                [*same, "n_words", "n_removed", "kept_text", "spans"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, with_row: bool = False) -> DataFrame:
     """Texts without the passages that a document with a smaller doc_id holds.
 
     Columns: doc_id, n_words, n_removed, kept_text (the other words, joined by one space) and
     spans (removed word ranges, end excluded).  A word goes if it lies in 13 consecutive
-    words that also occur in an earlier document, as the input has it.
+    words that also occur in an earlier document, as the input has it.  `with_row` adds `row`,
+    the input row as a struct, so that its other columns need no join.
 
     The reference is all earlier text, indexed in blocks by hash.  Short seeds first tell
     which windows can occur elsewhere at all, and only these are looked up.  A null or empty
-    text has no words.  Rows that repeat a doc_id count as one document and do not match each
-    other; rows without a doc_id are left as they are; an empty table gives an empty result.
+    text has no words.  Every input row gives one row.  Rows that repeat a doc_id do not match
+    each other, and each is cut where its own text repeats an earlier document; rows without
+    a doc_id are left as they are; an empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    named = docs.where("doc_id IS NOT NULL")
-    seeds = named.mapInArrow(_seeds, "seed long, doc_id long")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+                       F.struct(*(docs.columns if with_row else ["text"])).alias("row"))
+    texts = docs.select(*_TEXT, "row.text")
+    seeds = texts.where("doc_id IS NOT NULL").mapInArrow(_seeds, "seed long, doc_id long, text_hash long")
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
-    routes = stored(seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")))
+    routes = stored(seeds.join(shared, "seed").groupBy(*_TEXT).agg(F.collect_set("seed").alias("seeds")))
     # Windows are cheap to make and large to keep, so each of the two steps makes them anew.
-    windows = (docs.join(routes, "doc_id", "left").where("seeds IS NOT NULL").select("doc_id", "text", "seeds")
-               .mapInArrow(_windows, "window long, doc_id long, at int"))
+    windows = (texts.join(routes, _TEXT).select(*_TEXT, "text", "seeds")
+               .mapInArrow(_windows, "window long, doc_id long, text_hash long, at int"))
     first = stored(windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                    .where("low < high").select("window", "low"))
     matches = stored(windows.join(first, "window").where("doc_id > low")
-                     .groupBy("doc_id").agg(F.collect_set("at").alias("matches")))
-    return docs.join(matches, "doc_id", "left").select("doc_id", "text", "matches").mapInArrow(
-        _cut, "doc_id long, n_words long, n_removed long, kept_text string, spans array<struct<start:int,end:int>>")
+                     .groupBy(*_TEXT).agg(F.collect_set("at").alias("matches")))
+    rows = docs.join(matches, _TEXT, "left").select("doc_id", "row.text", "matches", *(["row"] if with_row else []))
+    schema = StructType([f for f in rows.schema if f.name not in ("text", "matches")] + StructType.fromDDL(_CUT).fields)
+    return rows.mapInArrow(_cut, schema)

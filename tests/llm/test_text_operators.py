@@ -200,6 +200,20 @@ def test_passages_match_brute_force(docs, no_docs, texts):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    import corpus_pipeline
+
+    passage, other, third = (" ".join(f"{c}{i}" for i in range(20)) for c in "abc")
+    rows = [(1, passage), (2, f"{passage} x"), (2, f"{other}  {third}"), (2, f"{passage} x"), (2, f"y {passage}"), (2, None),
+            (3, f"{third} z"), (None, passage), (None, other)]
+    left = [(1, passage), (2, "x"), (2, f"{other}  {third}"), (2, "x"), (2, "y"), (2, None), (3, "z"), (None, passage), (None, other)]
+    docs = spark.createDataFrame([(i, t, len(t or ""), n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, n_chars long, n int")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs.repartition(3), "").orderBy("n").collect()
+    assert [tuple(r) for r in cut] == [(i, t, len(t or ""), n) for n, (i, t) in enumerate(left)]
+    removed = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "n_removed", "kept_text").collect()
+    assert sorted(map(tuple, removed)) == [(2, 20, "x"), (2, 20, "x"), (2, 20, "y"), (3, 20, "z")]
+
+
 def test_repeated_strings_match_brute_force(docs, no_docs, texts):
     seen: set[bytes] = set()
     rows = {r.doc_id: r for r in repeats.remove_repeated_strings(docs).collect()}
