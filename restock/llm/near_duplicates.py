@@ -15,9 +15,9 @@ from restock.llm.wordhash import U64, run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 #: Coordinates of a signature, and how many two documents must share to be compared.  At a
-#: similarity of 0.75 a pair shares 48 on average and fewer than 36 once in 5,000 times.
+#: similarity of 0.75 a pair shares 48 on average and fewer than 32 once in 218,000 times.
 COORDINATES = 64
-MATCHES = 36
+MATCHES = 32
 #: Two documents are linked if 100 * |A and B| >= PERCENT * |A or B|.
 PERCENT = 75
 #: Candidate groups above this many documents are compared in pairs of blocks.

@@ -153,6 +153,13 @@ def test_near_duplicates_match_all_pairs(docs, no_docs, texts, monkeypatch):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_near_duplicates_that_share_few_coordinates(spark):
+    """Both pairs have a similarity of exactly 0.75, but share only 35 and 32 of 64 coordinates."""
+    texts = [" ".join(f"{n}w{i}" for i in range(words)) for n in (5364, 7223) for words in (64, 84)]
+    rows = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     rows = connected_components(chain.union(spark.createDataFrame([(100, 99)], "a long, b long"))).collect()
