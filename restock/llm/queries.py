@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.llm.main_text import extract_main_text
+from restock.llm.manifest import folded_root, merkle_proofs, proof_hash, row_hash
 from restock.llm.mixing import mix_sources
 from restock.llm.near_duplicates import near_duplicate_groups
 from restock.llm.packing import pack_documents
 from restock.llm.passages import remove_repeated_passages
 from restock.llm.quality_rules import quality_verdicts
+from restock.llm.ranked_search import ranked_documents
 from restock.llm.repeats import remove_repeated_strings
 from restock.llm.search import top_k
 from restock.llm.sharding import assign_shards, uniform_tree
@@ -102,3 +105,27 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     return top_k(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for the text of each benchmark item."""
+    return ranked_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=50)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash, proof and root of every document, and a drill: a seventh of the rows is tampered with and must be found out."""
+    def leaf(n_chars: Column) -> Column:
+        return row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False)) & F.col("n_chars").isNotNull()
+    rows = documents(spark, data_dir).select(
+        "doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(tampered, leaf(F.col("n_chars") + 1)).alias("tampered_leaf"))
+    proofs = merkle_proofs(rows, tree="lang", order="doc_id", leaf="leaf", carried=["tampered_leaf"])
+    folded = folded_root(F.coalesce("tampered_leaf", "leaf"), F.col("path"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", proof_hash(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
