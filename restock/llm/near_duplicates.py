@@ -15,9 +15,9 @@ from restock.llm.wordhash import U64, run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 #: Coordinates of a signature, and how many two documents must share to be compared.  At a
-#: similarity of 0.75 a pair shares 48 on average and fewer than 32 once in 218,000 times.
+#: similarity of 0.75 a pair shares 48 on average and fewer than 28 once in 40 million times.
 COORDINATES = 64
-MATCHES = 32
+MATCHES = 28
 #: Two documents are linked if 100 * |A and B| >= PERCENT * |A or B|.
 PERCENT = 75
 #: Candidate groups above this many documents are compared in pairs of blocks.
@@ -25,8 +25,8 @@ BLOCK = 1500
 _GROUP = 200
 
 _RANDOM = np.random.Generator(np.random.PCG64(23))
-_FLIP = _RANDOM.integers(0, 1 << 32, COORDINATES, dtype=np.uint32)[:, None]
-_FACTOR = _RANDOM.integers(0, 1 << 31, COORDINATES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
+_FLIP = _RANDOM.integers(0, 1 << 64, COORDINATES, dtype=U64)[:, None]
+_FACTOR = _RANDOM.integers(0, 1 << 63, COORDINATES, dtype=U64)[:, None] * U64(2) + U64(1)
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -42,26 +42,33 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Smallest hash of the set under each of the signature's hash functions."""
-    low = np.full(COORDINATES, 0xFFFFFFFF, dtype=np.uint32)
-    for begin in range(0, len(shingles), 4096):
-        part = (shingles[begin : begin + 4096] >> U64(32)).astype(np.uint32)
-        low = np.minimum(low, ((part ^ _FLIP) * _FACTOR).min(axis=1))
+    """Smallest hash of the set under each of the signature's hash functions.
+
+    Hashes have 64 bits, so different shingles hardly ever share one, however large the corpus.
+    """
+    low = np.full(COORDINATES, 0xFFFFFFFFFFFFFFFF, dtype=U64)
+    for begin in range(0, len(shingles), 2048):
+        low = np.minimum(low, ((shingles[begin : begin + 2048] ^ _FLIP) * _FACTOR).min(axis=1))
     return low
 
 
+def _set_sums(shingles: np.ndarray) -> tuple[int, int]:
+    """Two independent sums that name a set: equal sets, equal sums."""
+    return (int(shingles.sum(dtype=U64).view(np.int64)),
+            int(((shingles ^ (shingles >> U64(29))) * (shingles | U64(1))).sum(dtype=U64).view(np.int64)))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, first, second, marks = [], [], [], []
         for s in shingle_sets(batch["text"].to_pylist()):
             sizes.append(len(s))
-            # Two independent sums name the set: equal sets, equal sums.
-            first.append(int(s.sum(dtype=U64).view(np.int64)))
-            second.append(int(((s ^ (s >> U64(29))) * (s | U64(1))).sum(dtype=U64).view(np.int64)))
-            marks.append(signature(s).view(np.int32) if len(s) else None)
+            for column, value in zip((first, second), _set_sums(s), strict=True):
+                column.append(value)
+            marks.append(signature(s).view(np.int64) if len(s) else None)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-             pa.array(marks, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "set1", "set2", "signature"])
+             pa.array(marks, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set1", "set2", "signature"])
 
 
 def _candidate_links(classes: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def _candidate_links(classes: DataFrame) -> DataFrame:
     document fill its prefix but need no list; most documents drop out here.
     """
     postings = classes.select("rep", F.posexplode("signature").alias("at", "value")).select(
-        "rep", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("key"))
+        "rep", F.xxhash64("at", "value").alias("key"))
     shared = postings.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1")
     by_rarity = Window.partitionBy("rep").orderBy("documents", "key")
     prefix = stored(
@@ -134,14 +141,18 @@ def _confirmed_links(docs: DataFrame, classes: DataFrame, groups: DataFrame) ->
     """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [s.tobytes() for s in shingle_sets(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch["rep"], batch["component"], batch["blocks"], pa.array(packed, pa.binary())],
-                ["rep", "component", "blocks", "shingles"])
+            # Of rows that repeat a doc_id, only those with the set of the class speak for it.
+            found = list(shingle_sets(batch["text"].to_pylist()))
+            own = pa.array([_set_sums(s) == (a.as_py(), b.as_py()) for s, a, b in zip(found, batch["set1"], batch["set2"], strict=True)], pa.bool_())
+            packed = pa.array([s.tobytes() for s in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["rep"], batch["component"], batch["blocks"], packed],
+                                             ["rep", "component", "blocks", "shingles"]).filter(own)
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").withColumnRenamed("node", "rep")
-    rows = (docs.select(F.col("doc_id").alias("rep"), "text").join(members, "rep").select("rep", "component", "blocks", "text")
+    wanted = members.join(classes.select("rep", "first_id", "set1", "set2"), "rep")
+    rows = (docs.select(F.col("doc_id").alias("first_id"), "text").join(wanted, "first_id")
+            .select("rep", "component", "blocks", "set1", "set2", "text")
             .mapInArrow(sets, "rep long, component long, blocks int, shingles binary")
             .join(classes.select("rep", "signature"), "rep"))
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
@@ -161,15 +172,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     an empty result.
     """
     marked = stored(docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set1 long, set2 long, signature array<int>"))
+        _signatures, "doc_id long, n_shingles long, set1 long, set2 long, signature array<long>"))
     same = ["set1", "set2", "n_shingles"]
     classes = stored(marked.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(
-        F.min("doc_id").alias("rep"), F.first("signature").alias("signature")))
+        F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")).withColumn("rep", F.monotonically_increasing_id()))
     groups = connected_components(_candidate_links(classes))
-    linked = connected_components(_confirmed_links(docs, classes, groups))
-    classes = (classes.drop("signature").join(linked.withColumnRenamed("node", "rep"), "rep", "left")
-               .select(*same, F.coalesce("component", "rep").alias("component")))
-    return (marked.drop("signature").join(classes, same, "left")
-            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
+    members = marked.drop("signature").join(classes.select(*same, "rep"), same, "left")
+    by_id = members.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("last")).where("a < last")
+    repeated = members.join(by_id, "doc_id").where("a < rep").select("a", F.col("rep").alias("b")).distinct()
+    linked = connected_components(_confirmed_links(docs, classes, groups).union(repeated)).withColumnRenamed("node", "rep")
+    named = classes.join(linked, "rep", "left").select("rep", "first_id", F.coalesce("component", "rep").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    labels = named.join(smallest, "component").select("rep", "smallest")
+    return (members.join(labels, "rep", "left")
+            .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
