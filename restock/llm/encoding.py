@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: The split pattern of the byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,13 +24,14 @@ class TextEncoder:
 
     The string of a special token inside a text becomes that token, as the file says.
     tiktoken does the work: with the same vocabulary and split pattern its ids are the
-    same, at four times the speed.
+    same, at four times the speed.  It refuses texts with a run of about a million spaces; those
+    go to the tokenizers library itself.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        letters = _letters()
+        self._path, letters = path, _letters()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in special}
@@ -40,7 +42,14 @@ class TextEncoder:
         """Token ids of a text as unsigned 32-bit integers; none for null."""
         if not text:
             return np.zeros(0, dtype=np.uint32)
-        return self._bpe.encode_to_numpy(text, allowed_special="all")
+        try:
+            return self._bpe.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
 
 
 @cache
