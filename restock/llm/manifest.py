@@ -28,13 +28,13 @@ def _joined_hash(nodes: Sequence[Column]) -> Column:
     return F.sha2(F.concat_ws("", *nodes).cast("binary"), 256)
 
 
-def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Leaves with `at`, their place in their tree from 0, and `height`, the levels above them there.
+def _numbered(leaves: DataFrame) -> DataFrame:
+    """Leaves sorted by `key` and `node`, with `at`, their place in their tree from 0, and `height`, the levels above them there.
 
     Rows are range-partitioned and sorted; each part's run of a tree starts where the runs
     before it end, so no task needs to see a whole tree.
     """
-    keys = [F.asc_nulls_first(c) for c in ("tree", *order)]
+    keys = [F.asc_nulls_first(c) for c in ("tree", "key", "node")]
     rows = stored(leaves.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("id", F.monotonically_increasing_id())
                   .withColumn("part", F.shiftright("id", 33)))
     tree = Window.partitionBy("tree")
@@ -43,17 +43,17 @@ def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     # With two children a node, the height is the number of binary digits of the last place.
     height = F.when(F.col("size") == 1, 0).otherwise(F.length(F.bin(F.col("size") - 1)))
     return (rows.join(runs.select("tree", "part", "first", "before", height.alias("height")), ["tree", "part"])
-            .withColumn("at", F.col("id") - F.col("first") + F.col("before")).drop("id", "part", "first", "before"))
+            .withColumn("at", F.col("id") - F.col("first") + F.col("before")).select("tree", "height", "at", "node", "row"))
 
 
-def _parents(nodes: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _parents(nodes: DataFrame) -> DataFrame:
     """One row per `SLOTS` neighbouring nodes, with `node`, what they hash to after `LEVELS` levels at most.
 
     Conditional aggregates spread the nodes over slot columns.  Runs of `FANOUT` columns make
     the columns of the next level; leaving a node's own column out of its run gives its siblings.
-    `children` holds for each node its place, the columns `carried`, and the `path` of its siblings.
+    `children` holds for each node its place, itself and its `row`, and the `path` of its siblings.
     """
-    slot, values = F.col("at") % SLOTS, F.struct("node", *carried)
+    slot, values = F.col("at") % SLOTS, F.struct("node", "row")
     names = [f"slot{i}" for i in range(SLOTS)]
     rows = nodes.groupBy("tree", "height", F.floor(F.col("at") / SLOTS).alias("parent")).agg(
         *(F.first(F.when(slot == i, values), ignorenulls=True).alias(name) for i, name in enumerate(names)))
@@ -79,23 +79,23 @@ def _parents(nodes: DataFrame, carried: Sequence[str]) -> DataFrame:
                        columns[-1][0].alias("node"), F.array_compact(F.array(*map(child, range(SLOTS)))).alias("children"))
 
 
-def _grow(leaves: DataFrame, carried: Sequence[str]) -> list[DataFrame]:
+def _grow(leaves: DataFrame) -> list[DataFrame]:
     """The steps of all trees from the leaves to their tops."""
-    steps = [stored(_parents(leaves, carried))]
+    steps = [stored(_parents(leaves))]
     while steps[-1].where("height > 0").head(1):
-        steps.append(stored(_parents(steps[-1].drop("children"), ())))
+        steps.append(stored(_parents(steps[-1].drop("children").withColumn("row", F.lit(None).cast("int")))))
     return steps
 
 
-def _descend(steps: list[DataFrame], tops: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The leaves with the columns of `tops`, which has a row per tree; `path` grows down to each leaf."""
+def _descend(steps: list[DataFrame], tops: DataFrame) -> DataFrame:
+    """`node` and `row` of the leaves with the columns of `tops`, which has a row per tree; `path` grows down to each leaf."""
     kept = [c for c in tops.columns if c not in ("tree", "path")]
     above = tops.withColumn("at", F.lit(0).cast("long"))
     for step in reversed(steps):
         found = step.select("tree", "at", "children").join(above, ["tree", "at"]).withColumn("child", F.explode("children"))
-        above = found.select("tree", "child.at", F.concat("child.path", "path").alias("path"), "child.values", *kept)
-        leaves, above = above, above.drop("values")
-    return leaves.select(*(F.col("values")[c].alias(c) for c in ("node", *carried)), "path", *kept)
+        leaves = found.select("tree", "child.at", F.concat("child.path", "path").alias("path"), "child.values.*", *kept)
+        above = leaves.drop("node", "row")
+    return leaves.select("node", "row", "path", *kept)
 
 
 def merkle_proofs(rows: DataFrame, tree: str, order: str, leaf: str, carried: Sequence[str] = ()) -> DataFrame:
@@ -110,16 +110,15 @@ def merkle_proofs(rows: DataFrame, tree: str, order: str, leaf: str, carried: Se
     Null values of `tree` form the first tree, and rows with a null `order` come first in theirs;
     rows that repeat an `order` are sorted by `leaf`.  An empty table gives an empty result.
     """
-    values = [order, *carried]
     named = F.when(F.col(tree).isNull(), "").otherwise(F.concat(F.lit("="), F.col(tree).cast("string")))
-    leaves = rows.select(named.alias("tree"), F.col(leaf).alias("node"), *values)
-    steps = _grow(_numbered(leaves, [order, "node"]), values)
-    subroots = steps[-1].select(F.lit("").alias("tree"), "node", F.col("tree").alias("name"))
-    last = _grow(_numbered(subroots, ["name"]), ["name"])
+    steps = _grow(_numbered(rows.select(named.alias("tree"), F.col(order).alias("key"), F.col(leaf).alias("node"),
+                                        F.struct(order, *carried).alias("row"))))
+    subroots = steps[-1].select(F.lit("").alias("tree"), F.col("tree").alias("key"), "node", F.col("tree").alias("row"))
+    last = _grow(_numbered(subroots))
     no_path = F.array().cast("array<struct<before: string, after: string>>")
-    tops = _descend(last, last[-1].select("tree", F.col("node").alias("root"), no_path.alias("path")), ["name"])
-    proofs = _descend(steps, tops.select(F.col("name").alias("tree"), F.col("node").alias("subroot"), "root", "path"), values)
-    return proofs.select(order, F.col("node").alias(leaf), *carried, "subroot", "root", "path")
+    tops = _descend(last, last[-1].select("tree", F.col("node").alias("root"), no_path.alias("path")))
+    proofs = _descend(steps, tops.select(F.col("row").alias("tree"), F.col("node").alias("subroot"), "root", "path"))
+    return proofs.select(f"row.{order}", F.col("node").alias(leaf), *(f"row.{c}" for c in carried), "subroot", "root", "path")
 
 
 def folded_root(leaf: Column, path: Column) -> Column:
