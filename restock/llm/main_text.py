@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from restock.llm.storage import stored
+
 #: A container path counts for a host once it has this share of the votes there.
 VOTE_SHARE = 0.1
 
@@ -282,6 +284,7 @@ def extract_main_text(pages: DataFrame, vote_share: float = VOTE_SHARE) -> DataF
     page_ids get a row each and copies equal texts; an empty table gives an empty result.
     """
     rows = pages.select("page_id", "url", "html", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
-    joined = rows.join(host_paths(rows, vote_share), "host", "left").select("page_id", "url", "html", "paths")
+    # Stored, so that Spark knows its size: where it is small, pages are not shuffled for it.
+    joined = rows.join(stored(host_paths(rows, vote_share)), "host", "left").select("page_id", "url", "html", "paths")
     kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
     return joined.mapInArrow(_texts, f"{kinds}, text string").withColumn("n_chars", F.length("text").cast("long"))
