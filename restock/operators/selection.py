@@ -1,23 +1,25 @@
 """Model comparison, cross-validation and random search over the candidate classifiers.
 
-Every fit is a distributed Spark ML fit; independent fits (models of one fold,
-trials of a search) are submitted concurrently from a small thread pool, the
-way `CrossValidator(parallelism=...)` does, so the cluster stays busy.  Each
-fold's matrix is persisted while its fits run and released afterwards.  Metrics
-for all (model, fold) pairs are aggregated in one grouped pass.
+A model for use is a distributed Spark ML fit on all of its rows.  Comparisons over folds
+and settings need hundreds of fits; their tree ensembles are fitted in one job
+(`restock.operators.ensembles`).  Metrics for all (model, fold) pairs are aggregated
+in one grouped pass.
 """
 
 from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.operators import metrics
+from restock.operators.ensembles import cross_validated_scores
 from restock.operators.models import MatrixSpec, estimator_for, probability_of_return
+from restock.sources.sinks import scratch_table
 
 DEFAULT_PARALLELISM = 16
 
@@ -97,52 +99,29 @@ def _mark_best(table: DataFrame, flag: str) -> DataFrame:
     return table.withColumn(flag, (F.row_number().over(order) == 1).cast("int"))
 
 
-def cross_validate(rows: DataFrame, models: list[dict], categorical: list[str], continuous: list[str],
-                   folds: int, overrides: list[dict] | None = None, parallelism: int = DEFAULT_PARALLELISM,
-                   fold_col: str = "fold") -> DataFrame:
-    """Mean over folds of RocAuc, Accuracy, Precision, Recall, F1 and Brier per candidate.
+def cross_validate(rows: DataFrame, candidates: list[tuple[dict, dict]], categorical: list[str], continuous: list[str],
+                   folds: int, fold_col: str = "fold") -> DataFrame:
+    """Mean over folds of RocAuc, Accuracy, Precision, Recall, F1 and Brier per candidate: candidate, metrics.
 
-    `rows` carries a `fold` column.  Each candidate is either a catalog model
-    (`models[i]`) or, with `overrides`, the same model under several settings; the
-    result has one row per candidate index `_cand`.  The encoder and scaler are
-    fitted on each fold's training rows only.
-
-    All folds' matrices are persisted first; then every (fold, candidate) fit is
-    submitted to one pool, so slow fits never leave the cluster idle while a fold
-    waits for its last model.  Only per-fit metric rows are kept.
+    A candidate is a catalog model with the settings that replace the catalog's; `candidate`
+    is its place in the list.  Tree ensembles are fitted all at once
+    (`restock.operators.ensembles`), other models one after the other.  Encoders and
+    scalers see a fold's training rows only; every held-out row is scored.
     """
-    if overrides:
-        cands = [(i, models[0], o) for i, o in enumerate(overrides)]
-    else:
-        cands = [(i, m, None) for i, m in enumerate(models)]
-    prepared = []
-    for f in range(folds):
-        train = rows.where(F.col(fold_col) != f)
-        held = rows.where(F.col(fold_col) == f).withColumn("y", F.col("Returned"))
-        spec = MatrixSpec.fit(train, categorical, continuous)
-        train_m = fit_matrix(train, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        n = train_m.count()
-        held_m = spec.assemble(spec.transform(held, ["y"])).persist(StorageLevel.MEMORY_AND_DISK)
-        held_m.count()
-        prepared.append((f, train_m, held_m, n))
-
-    def run(job):
-        (f, train_m, held_m, n), (idx, model, over) = job
-        fitted = fit_model(train_m, model, rows=n, overrides=over)
-        scored = probability_of_return(fitted.transform(held_m)).select(
-            F.lit(idx).alias("_cand"), F.lit(f).alias("_fold"), "probability", "y")
-        return [r.asDict() for r in _metric_table(scored, ["_cand", "_fold"]).collect()]
-
-    jobs = [(p, c) for c in cands for p in prepared]
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        results = [row for rows_out in pool.map(run, jobs) for row in rows_out]
-    for _, train_m, held_m, _ in prepared:
-        train_m.unpersist()
-        held_m.unpersist()
-    schema = "_cand int, _fold int, RocAuc double, Accuracy double, Precision double, Recall double, " \
-             "F1 double, Brier double"
-    per_fold = rows.sparkSession.createDataFrame(
-        [(r["_cand"], r["_fold"], r["RocAuc"], r["Accuracy"], r["Precision"], r["Recall"], r["F1"], r["Brier"])
-         for r in results], schema)
-    return per_fold.groupBy("_cand").agg(*[F.avg(c).alias(c) for c in
-                                           ["RocAuc", "Accuracy", "Precision", "Recall", "F1", "Brier"]])
+    named = [(m["Model"], m["Family"], {**json.loads(m["Parameters"]), **changed}) for m, changed in candidates]
+    trees = [i for i, (_, family, _) in enumerate(named) if family in ("forest", "boosting")]
+    parts = []
+    if trees:
+        scored = cross_validated_scores(rows, [named[i] for i in trees], categorical, continuous, folds, fold_col)
+        parts.append(scored.withColumn("candidate", F.element_at(F.array(*map(F.lit, trees)), F.col("candidate") + 1)))
+    for i, (model, changed) in enumerate(candidates):
+        for fold in range(folds) if i not in trees else ():
+            train, held = rows.where(F.col(fold_col) != fold), rows.where(F.col(fold_col) == fold).withColumn("y", F.col("Returned"))
+            spec = MatrixSpec.fit(train, categorical, continuous)
+            matrix = fit_matrix(train, spec).persist(StorageLevel.MEMORY_AND_DISK)
+            fitted = fit_model(matrix, model, rows=matrix.count(), overrides=changed)
+            matrix.unpersist()
+            parts.append(score(fitted, spec, held, ["y"]).select(F.lit(i).alias("candidate"), F.lit(fold).alias("fold"), "probability", "y"))
+    scored = scratch_table(reduce(DataFrame.unionByName, parts))
+    per_fold = _metric_table(scored, ["candidate", "fold"])
+    return per_fold.groupBy("candidate").agg(*(F.avg(c).alias(c) for c in ("RocAuc", "Accuracy", "Precision", "Recall", "F1", "Brier")))

@@ -8,14 +8,16 @@
 * ``training_matrix``   - ID, label and the feature vector of every labelled row, as
                           the trained encoder and scaler produce them, plus
                           ``feature_names`` giving each vector position its name
-* ``comparison``        - cross-validated metrics per candidate
-* ``best_model``        - the tuned winner's row
-* ``bundle``            - the refitted, reloadable model bundle
+* ``comparison-<folds>`` - cross-validated metrics per candidate
+* ``search-<trials>-<folds>-<seed>`` - ``best_model``, the tuned winner's row, and
+                          ``bundle``, the refitted, reloadable model bundle
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,25 +96,23 @@ def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/training_matrix")
 
 
-def compare_models(spark: SparkSession, data_dir: str, folds: int = COMPARISON_FOLDS,
-                   parallelism: int = 16, reuse: bool = True) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, folds: int = COMPARISON_FOLDS, reuse: bool = True) -> DataFrame:
     """Cross-validated metrics of the compared catalog models, with the chosen one flagged.
 
-    With `reuse`, the comparison table an earlier run wrote for the same input is returned.
+    With `reuse`, the table that an earlier run wrote for the same input and folds is returned.
     """
     out = training_dir(spark, data_dir)
-    path = f"{out}/comparison"
+    path = f"{out}/comparison-{folds}"
     if reuse and _path_exists(spark, path):
         return spark.read.parquet(path)
     roles = feature_roles(spark, data_dir)
     models = [m for m in model_catalog(spark, data_dir) if m["InComparison"]]
     rows = folded_features(spark, data_dir, out)
     fold_col = "fold" if folds == COMPARISON_FOLDS else f"fold{folds}"
-    cv = selection.cross_validate(rows, models, roles["categorical"], roles["continuous"], folds,
-                                  parallelism=parallelism, fold_col=fold_col)
+    cv = selection.cross_validate(rows, [(m, {}) for m in models], roles["categorical"], roles["continuous"], folds, fold_col)
     names = spark.createDataFrame([(i, m["Model"], m["Position"]) for i, m in enumerate(models)],
-                                  "_cand int, Model string, Position int")
-    table = cv.join(F.broadcast(names), "_cand")
+                                  "candidate int, Model string, Position int")
+    table = cv.join(F.broadcast(names), "candidate")
     table = selection._mark_best(table, "Chosen").select("Model", *METRICS, "Chosen")
     write_table(table, path, 1)
     return spark.read.parquet(path)
@@ -129,79 +129,82 @@ def _search_entries(spark: SparkSession, data_dir: str, model: str) -> list[dict
     return [r.asDict() for r in space.collect()]
 
 
-def _search(spark: SparkSession, rows: DataFrame, model: dict, entries: list[dict], trials: int, folds: int,
-            fold_col: str, seed: int, roles: dict, parallelism: int) -> tuple[list[dict], DataFrame]:
+def _best_trial(rows: DataFrame, model: dict, entries: list[dict], trials: int, folds: int, seed: int, roles: dict) -> tuple[dict, dict]:
+    """Settings and mean metrics of the trial with the highest RocAuc, the earliest on ties."""
     drawn = search.draw_trials(entries, trials, seed)
-    cv = selection.cross_validate(rows, [model], roles["categorical"], roles["continuous"], folds,
-                                  overrides=drawn, parallelism=parallelism, fold_col=fold_col)
-    return drawn, cv
+    cv = selection.cross_validate(rows, [(model, settings) for settings in drawn], roles["categorical"], roles["continuous"], folds,
+                                  "fold" if folds == COMPARISON_FOLDS else f"fold{folds}")
+    best = cv.orderBy(F.desc_nulls_last("RocAuc"), F.asc("candidate")).first()
+    return drawn[best["candidate"]], best.asDict()
+
+
+def search_dir(out: str, trials: int = SEARCH_TRIALS, folds: int = SEARCH_FOLDS, seed: int = SEARCH_SEED) -> str:
+    """Folder of a search's best row and bundle, one for each budget and seed."""
+    return f"{out}/search-{trials}-{folds}-{seed}"
 
 
 def random_search_tuning(spark: SparkSession, data_dir: str, trials: int = SEARCH_TRIALS,
-                         folds: int = SEARCH_FOLDS, seed: int = SEARCH_SEED, parallelism: int = 16,
-                         reuse: bool = True) -> DataFrame:
+                         folds: int = SEARCH_FOLDS, seed: int = SEARCH_SEED, reuse: bool = True) -> DataFrame:
     """Random search on the chosen model; the best trial is refitted on all labelled rows and saved.
 
     Returns one row: Model, RocAuc, Brier, Parameters (sorted-key JSON of the drawn settings).
-    With `reuse`, a completed earlier search of the same input (best row and bundle
-    written) is returned as it is.
+    All trials and folds are fitted in one job.  With `reuse`, a completed earlier search of the
+    same input, trials, folds and seed is returned as it is.
     """
     out = training_dir(spark, data_dir)
-    if reuse and _path_exists(spark, f"{out}/best_model") and _path_exists(spark, f"{out}/bundle/meta"):
-        return spark.read.parquet(f"{out}/best_model")
+    found = search_dir(out, trials, folds, seed)
+    if reuse and _path_exists(spark, f"{found}/best_model"):
+        return spark.read.parquet(f"{found}/best_model")
     roles = feature_roles(spark, data_dir)
     chosen = compare_models(spark, data_dir).where(F.col("Chosen") == 1).first()["Model"]
     model = {m["Model"]: m for m in model_catalog(spark, data_dir)}[chosen]
     entries = _search_entries(spark, data_dir, chosen)
     rows = folded_features(spark, data_dir, out)
-    drawn, cv = _search(spark, rows, model, entries, trials, folds, f"fold{folds}" if folds != 8 else "fold",
-                        seed, roles, parallelism)
-    best = cv.orderBy(F.desc_nulls_last("RocAuc"), F.asc("_cand")).first()
-    settings = drawn[best["_cand"]]
-    best_row = spark.createDataFrame([(chosen, float(best["RocAuc"]), float(best["Brier"]),
-                                       search.settings_json(settings))],
+    settings, best = _best_trial(rows, model, entries, trials, folds, seed, roles)
+    fit_bundle(typed_history(spark, data_dir), rows, model, settings, roles["categorical"], roles["continuous"]).save(f"{found}/bundle")
+    best_row = spark.createDataFrame([(chosen, float(best["RocAuc"]), float(best["Brier"]), search.settings_json(settings))],
                                      "Model string, RocAuc double, Brier double, Parameters string")
-    history = typed_history(spark, data_dir)
-    fit_bundle(history, rows, model, settings, roles["categorical"], roles["continuous"]).save(f"{out}/bundle")
-    write_table(best_row, f"{out}/best_model", 1)
-    return spark.read.parquet(f"{out}/best_model")
+    write_table(best_row, f"{found}/best_model", 1)  # last, so that it marks the search complete
+    return spark.read.parquet(f"{found}/best_model")
 
 
 def cross_family_search(spark: SparkSession, data_dir: str, trials: int = FAMILY_TRIALS, folds: int = FAMILY_FOLDS,
-                        seed: int = SEARCH_SEED, parallelism: int = 16) -> DataFrame:
-    """Random search in every compared family with a valid space; the overall best is refitted and saved."""
-    out = training_dir(spark, data_dir)
+                        seed: int = SEARCH_SEED) -> DataFrame:
+    """Random search in every compared family with a valid space; the overall best is refitted and saved.
+
+    Each family's result is written when it is done, so a search that was stopped goes on with the next family.
+    """
+    out = f"{search_dir(training_dir(spark, data_dir), trials, folds, seed)}-families"
     roles = feature_roles(spark, data_dir)
     problems = {r["Model"] for r in search.validate_search_space(
         read_table(spark, data_dir, "search_space"), read_table(spark, data_dir, "model_catalog")).collect()}
-    models = [m for m in model_catalog(spark, data_dir) if m["InComparison"] and m["Model"] not in problems]
-    rows = folded_features(spark, data_dir, out)
-    results = []
-    for m in models:
-        entries = [r.asDict() for r in read_table(spark, data_dir, "search_space")
-                   .where(F.col("Model") == m["Model"]).dropDuplicates(["Param"]).collect()]
-        drawn, cv = _search(spark, rows, m, entries, trials, folds, f"fold{folds}", seed, roles, parallelism)
-        best = cv.orderBy(F.desc_nulls_last("RocAuc"), F.asc("_cand")).first()
-        results.append((m["Model"], m["Position"], float(best["RocAuc"]), drawn[best["_cand"]], m))
-    results.sort(key=lambda r: (-r[2], r[1]))
-    table = spark.createDataFrame(
-        [(name, auc, search.settings_json(settings), int(i == 0)) for i, (name, _, auc, settings, _) in
-         enumerate(results)], "Model string, RocAuc double, Parameters string, Overall int")
-    write_table(table, f"{out}/family_search", 1)
-    if results:
-        _, _, _, settings, model = results[0]
-        fit_bundle(typed_history(spark, data_dir), rows, model, settings, roles["categorical"],
-                   roles["continuous"]).save(f"{out}/family_bundle")
-    return spark.read.parquet(f"{out}/family_search")
-
-
-def training_run(spark: SparkSession, data_dir: str, parallelism: int = 16) -> DataFrame:
+    models = {m["Model"]: m for m in model_catalog(spark, data_dir) if m["InComparison"] and m["Model"] not in problems}
+    rows = folded_features(spark, data_dir)
+    tables = []
+    for name, m in models.items():
+        path = f"{out}/{name}"
+        if not _path_exists(spark, path):
+            settings, best = _best_trial(rows, m, _search_entries(spark, data_dir, name), trials, folds, seed, roles)
+            write_table(spark.createDataFrame([(name, m["Position"], float(best["RocAuc"]), search.settings_json(settings))],
+                                              "Model string, Position int, RocAuc double, Parameters string"), path, 1)
+        tables.append(spark.read.parquet(path))
+    if not tables:
+        return spark.createDataFrame([], "Model string, RocAuc double, Parameters string, Overall int")
+    table = selection._mark_best(reduce(DataFrame.unionByName, tables), "Overall").drop("Position")
+    best = table.where("Overall = 1").first()
+    fit_bundle(typed_history(spark, data_dir), rows, models[best["Model"]], json.loads(best["Parameters"]), roles["categorical"],
+               roles["continuous"]).save(f"{out}/bundle")
+    write_table(table, f"{out}/summary", 1)
+    return spark.read.parquet(f"{out}/summary")
+
+
+def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the return classifier end to end and return the cross-validated comparison table."""
     out = training_dir(spark, data_dir)
     history = typed_history(spark, data_dir)
     write_table(lookups.customer_return_lookup(history), f"{out}/customer_return_lookup")
     write_table(lookups.department_return_lookup(history), f"{out}/department_return_lookup", 1)
     training_matrix_export(spark, data_dir)
-    comparison = compare_models(spark, data_dir, parallelism=parallelism)
-    random_search_tuning(spark, data_dir, parallelism=parallelism)
+    comparison = compare_models(spark, data_dir)
+    random_search_tuning(spark, data_dir)
     return comparison

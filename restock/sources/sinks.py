@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,5 +33,16 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> str:
     return path
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write `df` to a new folder of this application in the work folder and return the table read from there.
+
+    Whatever is built on it is computed once, and outlives any executor.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
