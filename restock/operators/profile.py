@@ -18,6 +18,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from restock.operators.ranks import quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -29,30 +31,16 @@ def unpivot_values(df: DataFrame, columns: list[str], ids: list[str] | None = No
     return cast.unpivot(ids, columns, "column", "value")
 
 
-def _summary_aggs(value: Column) -> list[Column]:
-    q = F.percentile(value, QUARTILES)
-    return [
-        F.count(value).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        q.getItem(0).alias("p25"),
-        q.getItem(1).alias("p50"),
-        q.getItem(2).alias("p75"),
-        F.max(value).alias("max"),
-    ]
-
-
 def numeric_summary(df: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact linear-interpolated quartiles and max per column.
-
-    Exact quartiles keep each group's distinct values in memory (Spark's `percentile`
-    aggregate); `approx_quartiles` is the bounded-memory alternative for columns with
-    very many distinct values.
-    """
+    """count, mean, sample std, min, exact linear-interpolated quartiles and max per column."""
     by = by or []
-    long = unpivot_values(df, columns, ids=by)
-    return long.groupBy(*by, "column").agg(*_summary_aggs(F.col("value")))
+    long = unpivot_values(df, columns, ids=by).select(F.struct(*by, "column").alias("key"), "value")
+    value = F.col("value")
+    moments = long.groupBy("key").agg(F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+                                      F.min(value).alias("min"), F.max(value).alias("max"))
+    quartiles = quantiles(long, "key", "value", QUARTILES)
+    return moments.join(quartiles, "key", "left").select(
+        "key.*", "count", "mean", "std", "min", *(F.col("quantiles")[i].alias(p) for i, p in enumerate(("p25", "p50", "p75"))), "max")
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
@@ -199,9 +187,8 @@ def box_statistics(df: DataFrame, column: str, label: str = "Returned") -> DataF
     groups = F.explode(F.when(F.col(label).isNull(), F.array(F.lit("all")))
                        .otherwise(F.array(F.lit("all"), F.col(label).cast("string"))))
     long = df.where(v.isNotNull()).select(groups.alias("group_name"), v.alias("v"))
-    q = F.percentile("v", QUARTILES)
-    quart = long.groupBy("group_name").agg(q.getItem(0).alias("q1"), q.getItem(1).alias("median"),
-                                           q.getItem(2).alias("q3"))
+    quart = quantiles(long, "group_name", "v", QUARTILES).select(
+        "group_name", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))))
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "_lo": F.col("q1") - 1.5 * F.col("iqr"), "_hi": F.col("q3") + 1.5 * F.col("iqr")})
     # Values below the lower whisker are exactly those below the lower fence (the

@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.calendar import parse_strict_date
+from restock.operators.joins import left_lookup
 
 DATE_RULE_COLUMNS = ["CustomerBirthDate", "OrderDate"]
 MISSING_COLUMNS = ["ID", "OrderID", "CustomerID", "ProductDepartment"]
@@ -66,6 +67,36 @@ def quality_counts(raw: DataFrame, dataset: str, as_of: dt.date,
                                                 "x.violations")
 
 
+def row_faults(raw: DataFrame, as_of: dt.date, discount_limit: float = DEFAULT_DISCOUNT_LIMIT) -> DataFrame:
+    """Add `reasons`, the sorted faults of each row as `column:rule`; sound rows have none.
+
+    The rules are those of the counts, with two differences.  A missing birth date is no fault,
+    as business buyers have none.  `ID:duplicate` marks what can't be told apart: of rows that
+    are equal in all but their time of receipt, all after the first; and every row of an ID whose rows differ.
+    """
+    faults = []
+    for c in DATE_RULE_COLUMNS:
+        parsed = parse_strict_date(F.col(c))
+        faults += [(f"{c}:unparseable", parsed.isNull() & (F.col(c).isNotNull() if c == "CustomerBirthDate" else F.lit(True))),
+                   (f"{c}:future", parsed > F.lit(as_of))]
+    faults += [(f"{c}:missing", F.col(c).isNull()) for c in MISSING_COLUMNS]
+    for c in AMOUNT_COLUMNS:
+        value = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        faults.append((f"{c}:negative", value < 0))
+        if c == "DiscountPct":
+            faults.append((f"{c}:over_limit", value > F.lit(discount_limit)))
+    compared = [c for c in raw.columns if c != "ReceivedAt"]
+    rows = raw.withColumn("_content", F.xxhash64(*compared, *(F.col(c).isNull() for c in compared)))
+    differing = (rows.where(F.col("ID").isNotNull()).groupBy("ID").agg((F.min("_content") < F.max("_content")).alias("_differs"))
+                 .where("_differs"))
+    received = F.col("ReceivedAt") if "ReceivedAt" in raw.columns else F.lit(0)
+    copy = F.row_number().over(Window.partitionBy("ID", "_content").orderBy(received))
+    rows = left_lookup(rows.withColumn("_copy", copy), differing, "ID", broadcast_rows=0)
+    faults.append(("ID:duplicate", (F.col("_copy") > 1) | F.coalesce("_differs", F.lit(False))))
+    reasons = F.array_compact(F.array(*(F.when(broken, name) for name, broken in sorted(faults, key=lambda f: f[0]))))
+    return rows.select(*raw.columns, reasons.alias("reasons"))
+
+
 def null_counts(raw: DataFrame) -> DataFrame:
     """(column, nulls) for every column; NaN counts as null in double columns."""
     aggs = []

@@ -46,7 +46,13 @@ def score(fitted, spec: MatrixSpec, rows: DataFrame, keep: list[str]) -> DataFra
     return scored.select(*[c for c in keep if c != "Returned"], "probability", "Returned")
 
 
-def _metric_table(scored: DataFrame, by: list[str]) -> DataFrame:
+def settings_of_model(model: dict, changed: dict | None = None) -> tuple[str, str, dict]:
+    """Name, family and settings of a catalog model, with some settings replaced."""
+    return model["Model"], model["Family"], {**json.loads(model["Parameters"]), **(changed or {})}
+
+
+def metric_table(scored: DataFrame, by: list[str]) -> DataFrame:
+    """RocAuc, Accuracy, Precision, Recall, F1 and Brier per group of rows with `probability` and `y`."""
     auc = metrics.roc_auc(scored, "probability", "y", by=by).select(*by, F.col("auc").alias("RocAuc"))
     cls = metrics.classification_metrics(scored, "probability", "y", by=by).select(
         *by, F.col("accuracy").alias("Accuracy"), F.col("precision").alias("Precision"),
@@ -82,7 +88,7 @@ def holdout_comparison(train: DataFrame, test: DataFrame, models: list[dict], ca
     union = scored[0]
     for s in scored[1:]:
         union = union.unionByName(s)
-    table = _metric_table(union, ["Model"]).drop("Brier")
+    table = metric_table(union, ["Model"]).drop("Brier")
     positions = train.sparkSession.createDataFrame([(m["Model"], m["Position"]) for m in models],
                                                    "Model string, Position int")
     out = _mark_best(table.join(F.broadcast(positions), "Model"), "Best").drop("Position")
@@ -108,11 +114,11 @@ def cross_validate(rows: DataFrame, candidates: list[tuple[dict, dict]], categor
     (`restock.operators.ensembles`), other models one after the other.  Encoders and
     scalers see a fold's training rows only; every held-out row is scored.
     """
-    named = [(m["Model"], m["Family"], {**json.loads(m["Parameters"]), **changed}) for m, changed in candidates]
+    named = [settings_of_model(*c) for c in candidates]
     trees = [i for i, (_, family, _) in enumerate(named) if family in ("forest", "boosting")]
     parts = []
     if trees:
-        scored = cross_validated_scores(rows, [named[i] for i in trees], categorical, continuous, folds, fold_col)
+        scored = cross_validated_scores(rows, [named[i] for i in trees], categorical, continuous, range(folds), fold_col)
         parts.append(scored.withColumn("candidate", F.element_at(F.array(*map(F.lit, trees)), F.col("candidate") + 1)))
     for i, (model, changed) in enumerate(candidates):
         for fold in range(folds) if i not in trees else ():
@@ -123,5 +129,5 @@ def cross_validate(rows: DataFrame, candidates: list[tuple[dict, dict]], categor
             matrix.unpersist()
             parts.append(score(fitted, spec, held, ["y"]).select(F.lit(i).alias("candidate"), F.lit(fold).alias("fold"), "probability", "y"))
     scored = scratch_table(reduce(DataFrame.unionByName, parts))
-    per_fold = _metric_table(scored, ["candidate", "fold"])
+    per_fold = metric_table(scored, ["candidate", "fold"])
     return per_fold.groupBy("candidate").agg(*(F.avg(c).alias(c) for c in ("RocAuc", "Accuracy", "Precision", "Recall", "F1", "Brier")))

@@ -10,6 +10,7 @@ from restock.operators import search, selection, splits
 from restock.operators.logistic import fit_l2_logistic
 from restock.operators.models import MatrixSpec
 from restock.plans.encoders import feature_roles
+from restock.sources.sinks import scratch_table
 from restock.sources.tables import read_table
 from restock.sources.typed import HISTORY_COLUMNS, ITEM_COLUMNS, typed_history
 
@@ -47,8 +48,9 @@ def search_space_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = splits.holdout_split(labelled_features(spark, data_dir), HOLDOUT_TEST_SHARE, HOLDOUT_SEED,
-                                ITEM_COLUMNS)
+    # Stored, since the encoder, the scaler, the fit and the scoring each read the features.
+    rows = scratch_table(splits.holdout_split(labelled_features(spark, data_dir), HOLDOUT_TEST_SHARE, HOLDOUT_SEED,
+                                              ITEM_COLUMNS))
     return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 

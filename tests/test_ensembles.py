@@ -82,20 +82,20 @@ def folded(spark):
 
 def test_every_row_is_scored_by_models_that_never_saw_it(folded):
     forest = ("random_forest", "forest", {"n_estimators": 25, "max_depth": 30})
-    scored = cross_validated_scores(folded, [BOOSTING, forest], ["kind"], ["x"], 4).cache()
+    scored = cross_validated_scores(folded, [BOOSTING, forest], ["kind"], ["x"], range(4)).cache()
     assert {r["candidate"]: r["count"] for r in scored.groupBy("candidate").count().collect()} == {0: 3000, 1: 3000}
     auc = {r["candidate"]: r["auc"] for r in metrics.roc_auc(scored, "probability", "y", by=["candidate"]).collect()}
     assert auc[0] > 0.78 and auc[1] > 0.7
     # A forest that knew its rows would tell their labels from noise alone.
-    blind = cross_validated_scores(folded, [forest], [], ["noise"], 4)
+    blind = cross_validated_scores(folded, [forest], [], ["noise"], range(4))
     assert metrics.roc_auc(blind, "probability", "y").first()["auc"] == pytest.approx(0.5, abs=0.05)
 
 
 def test_a_sample_fits_but_all_rows_are_scored(folded):
-    few = cross_validated_scores(folded, [BOOSTING], ["kind"], ["x"], 4, fit_rows=600)
+    few = cross_validated_scores(folded, [BOOSTING], ["kind"], ["x"], range(4), fit_rows=600)
     assert few.count() == 3000
     assert metrics.roc_auc(few, "probability", "y").first()["auc"] > 0.74
-    parts = [cross_validated_scores(folded.repartition(n), [BOOSTING], ["kind"], ["x"], 4, fit_rows=600) for n in (2, 5)]
+    parts = [cross_validated_scores(folded.repartition(n), [BOOSTING], ["kind"], ["x"], range(4), fit_rows=600) for n in (2, 5)]
     a, b = (sorted(map(tuple, p.collect())) for p in parts)
     assert a == b
 
@@ -110,6 +110,6 @@ def test_comparison_takes_trees_and_other_models(folded):
 
 def test_constant_labels_and_empty_folds(spark):
     rows = spark.createDataFrame([(i, i % 2, 1, None, None) for i in range(20)], "id long, fold int, Returned int, x double, kind string")
-    scored = cross_validated_scores(rows, [BOOSTING], ["kind"], ["x"], 3).collect()
+    scored = cross_validated_scores(rows, [BOOSTING], ["kind"], ["x"], range(3)).collect()
     assert len(scored) == 20 and min(r.probability for r in scored) > 0.99
-    assert ensembles.cross_validated_scores(rows.where("id < 0"), [BOOSTING], ["kind"], ["x"], 2).count() == 0
+    assert ensembles.cross_validated_scores(rows.where("id < 0"), [BOOSTING], ["kind"], ["x"], range(2)).count() == 0
