@@ -15,7 +15,7 @@ single-machine libraries.  Each maps onto a distributed Spark ML estimator:
 * binned_boosting      -> GBTClassifier with up to 255 bins and a minimum leaf size; a leaf
                           budget of n leaves maps to a depth of ceil(log2(n))
 * logistic_regression  -> LogisticRegression, L2 with regParam = 1 / (C * rows), unstandardised
-* nearest_neighbours   -> no estimator
+* nearest_neighbours   -> no estimator, but an exact search (`restock.operators.neighbours`)
 
 `min_samples_split` has no Spark equivalent and is rejected.
 """

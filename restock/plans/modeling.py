@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from restock.operators import features as feat
 from restock.operators import search, selection, splits
 from restock.operators.logistic import fit_l2_logistic
 from restock.operators.models import MatrixSpec
+from restock.operators.neighbours import neighbour_scores
 from restock.plans.encoders import feature_roles
 from restock.sources.sinks import scratch_table
 from restock.sources.tables import read_table
@@ -112,15 +115,17 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_model_comparison(spark: SparkSession, data_dir: str, parallelism: int = 16) -> DataFrame:
-    """Catalog models fitted on the holdout train side and compared on the test side.
-
-    Covers every model with a Spark ML estimator; the nearest-neighbours candidate
-    is not part of this comparison yet.
-    """
+    """All catalog models, fitted on the holdout train side and compared on the test side."""
     roles = feature_roles(spark, data_dir)
-    models = [m for m in model_catalog(spark, data_dir) if m["Family"] != "neighbours"]
+    models = model_catalog(spark, data_dir)
     train, test = _holdout_sides(spark, data_dir)
-    return selection.holdout_comparison(train, test, models, roles["categorical"], roles["continuous"],
+
+    def neighbours(settings: dict):
+        return lambda known, rows, spec: neighbour_scores(known, rows, spec.categorical, spec.continuous, spec.moment_rows,
+                                                          settings["n_neighbors"], ["ID", "y"])
+
+    fitters = {m["Model"]: neighbours(json.loads(m["Parameters"])) for m in models if m["Family"] == "neighbours"}
+    return selection.holdout_comparison(train, test, models, roles["categorical"], roles["continuous"], fitters,
                                         parallelism=parallelism)
 
 
