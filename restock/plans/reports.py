@@ -6,11 +6,14 @@ DataFrame; `*_SQL` constants state the same results in DuckDB SQL for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restock.operators import features as feat
 from restock.operators import metrics, profile, stattests
+from restock.plans.ingest import AS_OF
 from restock.plans.sql import DISTINCT_HISTORY_SQL, with_features
 from restock.sources.tables import read_table
 from restock.sources.typed import DATE_COLUMNS, TEXT_COLUMNS, typed_history, typed_items
@@ -358,3 +361,38 @@ SELECT CAST(date_trunc('month', OrderDate) AS DATE) AS month, ProductDepartment,
             THEN 100 * coalesce(sum(PurchasePrice) FILTER (Returned = 1), 0) / sum(PurchasePrice) END AS RefundPercent
 FROM ({DISTINCT_HISTORY_SQL}) GROUP BY ALL
 """
+
+
+def cohort_net_value(spark: SparkSession, data_dir: str, until: dt.date = AS_OF) -> DataFrame:
+    """How long the customers won in each month keep buying, and what they are worth after returns.
+
+    One row per cohort (the month of a customer's first order) and month in which any of it ordered.
+    Sales of returned items do not count.  Rows without a customer or a date up to `until` are left out.
+    """
+    kept = F.when(~F.coalesce(F.col("Returned") == 1, F.lit(False)), F.col("PurchasePrice"))
+    # One row per customer and month, so a customer with very many items is summed before it is moved.
+    months = (typed_items(read_table(spark, data_dir, "purchase_history").distinct())
+              .where(F.col("CustomerID").isNotNull() & (F.col("OrderDate") <= F.lit(until)))
+              .groupBy("CustomerID", F.trunc("OrderDate", "month").alias("month"))
+              .agg(F.coalesce(F.sum(kept), F.lit(0.0)).alias("net")))
+    cohorts = (months.withColumn("cohort", F.min("month").over(Window.partitionBy("CustomerID")))
+               .groupBy("cohort", "month").agg(F.count("*").alias("active"), F.sum("net").alias("net_sales")))
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    # All customers of a cohort order in its first month.
+    sized = cohorts.withColumn("customers", F.first("active").over(so_far))
+    return sized.select("cohort", "month", "customers", "active", "net_sales",
+                        (F.sum("net_sales").over(so_far) / F.col("customers")).alias("value_per_customer"))
+
+
+COHORT_NET_VALUE_SQL = f"""
+WITH items AS (SELECT * FROM ({DISTINCT_HISTORY_SQL}) WHERE CustomerID IS NOT NULL AND OrderDate <= DATE '{AS_OF}'),
+won AS (SELECT CustomerID, CAST(date_trunc('month', min(OrderDate)) AS DATE) AS cohort FROM items GROUP BY ALL),
+sizes AS (SELECT cohort, count(*) AS customers FROM won GROUP BY ALL),
+sales AS (
+  SELECT cohort, CAST(date_trunc('month', OrderDate) AS DATE) AS month, count(DISTINCT CustomerID) AS active,
+         coalesce(sum(PurchasePrice) FILTER (Returned IS DISTINCT FROM 1), 0) AS net_sales
+  FROM items JOIN won USING (CustomerID) GROUP BY ALL)
+SELECT cohort, month, customers, active, net_sales,
+       (SELECT sum(e.net_sales) FROM sales e WHERE e.cohort = s.cohort AND e.month <= s.month) / customers AS value_per_customer
+FROM sales s JOIN sizes USING (cohort)
+"""

@@ -75,3 +75,14 @@ def test_backtest_trains_on_earlier_years(spark, small_dir):
     assert [(r["test_year"], r["train_items"], r["test_items"]) for r in rows] == [
         (year, sum(n for y, n in years.items() if y < year), years[year]) for year in range(2019, 2025)]
     assert all(0 <= r[c] <= 1 for r in rows for c in monitoring.METRICS)
+
+
+def test_ablation_finds_the_feature_that_matters(spark):
+    """Made-up rows whose label follows `kind` alone."""
+    rows = spark.createDataFrame([("ab"[i % 2], float(i % 7), i % 2, i % 2) for i in range(200)], "kind string, x double, Returned int, y int")
+    rows = rows.withColumn("ID", F.lit("id"))
+    model = {"Model": "gradient_boosting", "Family": "boosting", "Parameters": '{"n_estimators": 3, "max_depth": 2}'}
+    found = {r["removed"]: r for r in monitoring.ablation(rows, rows, model, ["kind"], ["x"]).collect()}
+    assert set(found) == {"none", "kind", "x"}
+    assert (found["none"]["RocAuc"], found["none"]["RocAucLoss"], found["x"]["RocAucLoss"]) == (1, 0, 0)
+    assert found["kind"]["RocAucLoss"] > 0.3
