@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from restock.operators import features as feat
 from restock.operators import search, selection, splits
+from restock.operators.ensembles import cross_validated_scores
 from restock.operators.logistic import fit_l2_logistic
 from restock.operators.models import MatrixSpec
 from restock.operators.neighbours import neighbour_scores
@@ -115,16 +116,25 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_model_comparison(spark: SparkSession, data_dir: str, parallelism: int = 16) -> DataFrame:
-    """All catalog models, fitted on the holdout train side and compared on the test side."""
+    """All catalog models, fitted on the holdout train side and compared on the test side.
+
+    Tree ensembles are fitted as in a search (`restock.operators.ensembles`): one fit is a few tasks, on at most `FIT_ROWS` rows.
+    """
     roles = feature_roles(spark, data_dir)
     models = model_catalog(spark, data_dir)
     train, test = _holdout_sides(spark, data_dir)
 
-    def neighbours(settings: dict):
-        return lambda known, rows, spec: neighbour_scores(known, rows, spec.categorical, spec.continuous, spec.moment_rows,
-                                                          settings["n_neighbors"], ["ID", "y"])
+    def neighbours(model: dict):
+        k = json.loads(model["Parameters"])["n_neighbors"]
+        return lambda known, rows, spec: neighbour_scores(known, rows, spec.categorical, spec.continuous, spec.moment_rows, k, ["ID", "y"])
+
+    def trees(model: dict):
+        return lambda known, rows, spec: cross_validated_scores(
+            known.withColumn("fold", F.lit(0)).unionByName(rows.drop("y").withColumn("fold", F.lit(1))),
+            [selection.settings_of_model(model)], spec.categorical, spec.continuous, [1])
 
-    fitters = {m["Model"]: neighbours(json.loads(m["Parameters"])) for m in models if m["Family"] == "neighbours"}
+    kinds = {"neighbours": neighbours, "forest": trees, "boosting": trees}
+    fitters = {m["Model"]: kinds[m["Family"]](m) for m in models if m["Family"] in kinds}
     return selection.holdout_comparison(train, test, models, roles["categorical"], roles["continuous"], fitters,
                                         parallelism=parallelism)
 
