@@ -116,11 +116,6 @@ class MatrixSpec:
         moments = encoding.scaler_moments(rows, continuous).collect()
         return cls(categorical, continuous, vocab, moments)
 
-    def without(self, feature: str) -> "MatrixSpec":
-        """The same encoder and scaler with one feature left out; all of it if there is no such feature."""
-        return MatrixSpec([c for c in self.categorical if c != feature], [c for c in self.continuous if c != feature],
-                          [r for r in self.vocab_rows if r["column"] != feature], self.moment_rows)
-
     @property
     def feature_names(self) -> list[str]:
         """Feature names in matrix order: indicators by position, then the continuous columns."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from restock.operators import neighbours
+from restock.plans import modeling
 
 
 def _brute_force(known, asked, k):
@@ -47,3 +48,10 @@ def test_share_of_returns(spark):
     assert sorted((r["ID"], round(r["probability"], 3), r["Returned"]) for r in rows) == [("q", 0.667, 1), ("q", 0.667, 1), ("r", 0.667, 1)]
     none = neighbours.neighbour_scores(train.where("x < 0"), asked, ["s"], ["x"], moments, 3, ["ID"]).collect()
     assert [(r["probability"], r["Returned"]) for r in none] == [(0.0, 0)] * 3
+
+
+def test_holdout_comparison_covers_all_models(spark, small_dir):
+    rows = modeling.holdout_model_comparison(spark, small_dir).collect()
+    assert {r["Model"] for r in rows} == {m["Model"] for m in modeling.model_catalog(spark, small_dir)} and len(rows) == 7
+    assert all(0 <= r[c] <= 1 for r in rows for c in ("RocAuc", "Accuracy", "Precision", "Recall", "F1"))
+    assert [r["RocAuc"] for r in rows if r["Best"] == 1] == [max(r["RocAuc"] for r in rows)]
