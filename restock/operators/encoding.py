@@ -1,10 +1,9 @@
 """Categorical encoders and the standard scaler, as fit / apply pairs.
 
-Fitting produces a small table (a vocabulary, per-value statistics or per-column
-moments); applying turns that table into plain column expressions, so the encoded
-matrix comes out of one projection inside whole-stage codegen.  Vocabularies are
-bounded by the number of category values, which is what makes collecting them to
-build expressions safe; the rows themselves never leave the executors.
+Fitting produces a table: a vocabulary, per-value statistics or per-column moments.
+Applying joins the table to the rows by value, so a vocabulary may grow with the data:
+it never passes through the driver, and Spark broadcasts it where it is small.  The
+moments, one row per column, become plain column expressions.
 
 Fitted state is saved as Parquet tables beside the model (see
 `restock.plans.bundle`), so scoring reuses it without refitting.
@@ -17,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from restock.operators.ranks import with_totals_before
+
 ONEHOT_PREFIX = "onehot__"
 
 
@@ -28,29 +29,40 @@ def _text(c: str) -> Column:
     return F.col(c).cast("string")
 
 
+def looked_up(df: DataFrame, table: DataFrame, column: str, result: str, name: str) -> DataFrame:
+    """Add `name`: the `result` that `table` holds for the row's value of `column`, null where it holds none.
+
+    `table` has one row per `value`.  In a shuffled join all rows without a value would meet in one
+    task, so the second join key spreads them by their content.
+    """
+    key = _text(column)
+    known = table.select(F.col("value").alias("_value"), F.xxhash64("value").alias("_hash"), F.col(result).alias(name))
+    spread = F.when(key.isNull(), F.xxhash64(*df.columns)).otherwise(F.xxhash64(key))
+    return df.join(known, (key == F.col("_value")) & (spread == F.col("_hash")), "left").drop("_value", "_hash")
+
+
+def replaced(df: DataFrame, table: DataFrame, column: str, result: str, default: Column | None = None) -> DataFrame:
+    """`df` with the values of `column` replaced by their `result` in `table`, and by `default` where it holds none."""
+    found = F.col("_result") if default is None else F.coalesce("_result", default)
+    return looked_up(df, table, column, result, "_result").withColumn(column, found).drop("_result")
+
+
 # ------------------------------------------------------------ sorted codes
 
 def sorted_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value, code): 0-based rank of each distinct non-null value in code-point order."""
-    long = (df.select(*[_text(c).alias(c) for c in columns]).unpivot([], columns, "column", "value")
-            .where(F.col("value").isNotNull()).distinct())
-    # The vocabulary has one row per category value: a small table.
-    rank = F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1
-    return long.select("column", "value", rank.cast("int").alias("code"))
+    values = (df.select(*[_text(c).alias(c) for c in columns]).unpivot([], columns, "column", "value")
+              .where(F.col("value").isNotNull()).distinct())
+    ranked = with_totals_before(values.withColumn("_n", F.lit(1)), "column", "value", ["_n"])
+    return ranked.select("column", "value", F.col("_n_before").cast("int").alias("code"))
 
 
 def apply_codes(df: DataFrame, vocab: DataFrame, columns: list[str], as_double: bool = False) -> DataFrame:
     """Replace each column by its code; null and unseen values become null."""
-    rows = vocab.collect()
-    out = df
+    codes = vocab.withColumn("code", F.col("code").cast("double" if as_double else "int"))
     for c in columns:
-        mapping = {r["value"]: r["code"] for r in rows if r["column"] == c}
-        expr = F.lit(None).cast("double" if as_double else "int")
-        if mapping:
-            m = F.create_map(*[x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-            expr = m[_text(c)].cast("double" if as_double else "int")
-        out = out.withColumn(c, expr)
-    return out
+        df = replaced(df, codes.where(F.col("column") == c), c, "code")
+    return df
 
 
 # ------------------------------------------------------------ one-hot
@@ -61,22 +73,34 @@ def onehot_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     Columns keep the given order, values ascend by code point; positions count
     from 1 across all columns.
     """
-    order = {c: i for i, c in enumerate(columns)}
     codes = sorted_codes(df, columns)
-    col_rank = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
-    ranked = codes.withColumn("_c", col_rank[F.col("column")])
-    position = F.row_number().over(Window.orderBy("_c", "code"))
-    return ranked.select("column", "value",
-                         F.concat(F.lit(ONEHOT_PREFIX), F.col("column"), F.lit("_"), F.col("value"))
-                         .alias("feature_name"), position.cast("int").alias("position"))
+    place = F.array_position(F.array(*map(F.lit, columns)), F.col("column"))
+    # One row per column, so a single window is enough.
+    earlier = Window.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    starts = codes.groupBy("column").agg(F.count("*").alias("_n")).select(
+        "column", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return codes.join(F.broadcast(starts), "column").select(
+        "column", "value", F.concat(F.lit(ONEHOT_PREFIX), "column", F.lit("_"), "value").alias("feature_name"),
+        (F.col("_start") + F.col("code") + 1).cast("int").alias("position"))
+
+
+def onehot_positions(df: DataFrame, vocabulary: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Add `name`: the ascending positions of the indicators that are 1 for the row; null and unseen values have none.
+
+    `columns` are those of the vocabulary, in its order.
+    """
+    found = [f"_position_{i}" for i in range(len(columns))]
+    for c, position in zip(columns, found, strict=True):
+        df = looked_up(df, vocabulary.where(F.col("column") == c), c, "position", position)
+    return df.withColumn(name, F.array_compact(F.array(*found)).cast("array<int>")).drop(*found)
 
 
 def onehot_columns(vocab_rows: list, source: dict[str, Column] | None = None) -> list[Column]:
     """Indicator expressions (1.0 when equal, else 0.0; null gives 0.0) in position order.
 
-    Each is named by its feature name.  Spark resolves column names without regard to
-    case, so values that differ only in case ('Mens', 'MENS') need positional aliases
-    (as the model matrix uses) or `spark.sql.caseSensitive` to be selected by name.
+    This makes a table with a column per value, for vocabularies that a schema can hold;
+    `onehot_positions` serves any size.  Each is named by its feature name.  Spark resolves column names without regard to
+    case, so values that differ only in case ('Mens', 'MENS') need other aliases or `spark.sql.caseSensitive` to be selected by name.
     """
     exprs = []
     for r in sorted(vocab_rows, key=lambda r: r["position"]):
@@ -89,23 +113,20 @@ def onehot_columns(vocab_rows: list, source: dict[str, Column] | None = None) ->
 
 def binary_codes(df: DataFrame, column: str, row_id: str = "ID") -> DataFrame:
     """(value, code, bits): codes 1..k by first appearance (smallest id), bits high first."""
-    first = (df.where(F.col(column).isNotNull())
-             .groupBy(_text(column).alias("value")).agg(F.min(row_id).alias("_first")))
-    code = F.row_number().over(Window.orderBy("_first", "value"))
-    coded = first.select("value", code.cast("int").alias("code"))
-    k = F.count(F.lit(1)).over(Window.partitionBy())
-    width = F.ceil(F.log2(k + 1)).cast("int")
-    return coded.select("value", "code", F.lpad(F.bin(F.col("code")), width, "0").alias("bits"))
+    first = (df.where(F.col(column).isNotNull()).groupBy(_text(column).alias("value"))
+             .agg(F.min(row_id).alias("_first"), F.lit(1).alias("_n")).withColumn("_all", F.lit(0)))
+    ranked = with_totals_before(first, "_all", ["_first", "value"], ["_n"])
+    width = ranked.count().bit_length()
+    code = (F.col("_n_before") + 1).cast("int")
+    return ranked.select("value", code.alias("code"), F.lpad(F.bin(code), width, "0").alias("bits"))
 
 
-def apply_binary(df: DataFrame, vocab_rows: list, column: str) -> DataFrame:
+def apply_binary(df: DataFrame, codes: DataFrame, column: str) -> DataFrame:
     """Add column_1 .. column_width bit columns; null and unseen values are all zeros."""
-    width = len(vocab_rows[0]["bits"]) if vocab_rows else 0
-    codes = F.create_map(*[x for r in vocab_rows for x in (F.lit(r["value"]), F.lit(r["code"]))]) \
-        if vocab_rows else None
-    code = F.coalesce(codes[_text(column)], F.lit(0)) if codes is not None else F.lit(0)
-    return df.withColumns({f"{column}_{i + 1}": F.shiftright(code, width - 1 - i).bitwiseAND(1).cast("int")
-                           for i in range(width)})
+    width = codes.agg(F.max(F.length("bits"))).first()[0] or 0
+    code = F.coalesce("_code", F.lit(0))
+    return looked_up(df, codes, column, "code", "_code").withColumns(
+        {f"{column}_{i + 1}": F.shiftright(code, width - 1 - i).bitwiseAND(1).cast("int") for i in range(width)}).drop("_code")
 
 
 # ------------------------------------------------------------ frequency and target
@@ -185,27 +206,20 @@ def encode_columns(df: DataFrame, columns: list[str], method: str = "onehot", ta
         keep = [c for c in df.columns if c not in columns]
         return df.select(*onehot_columns(vocab), *keep)
     if method == "binary":
-        out = df
         for c in columns:
-            out = apply_binary(out, binary_codes(df, c).collect(), c).drop(c)
-        return out
+            df = apply_binary(df, binary_codes(df, c), c).drop(c)
+        return df
     if method == "frequency":
-        out = df
         for c in columns:
-            rows = frequency_table(df, c).collect()
-            m = F.create_map(*[x for r in rows for x in (F.lit(r["value"]), F.lit(r["frequency"]))])
-            out = out.withColumn(c, m[_text(c)] if rows else F.lit(None).cast("double"))
-        return out
+            df = replaced(df, frequency_table(df, c), c, "frequency")
+        return df
     if method == "target":
         if not target:
             raise EncodingError("target encoding needs a target column")
-        out = df
+        prior = df.agg(F.avg(F.col(target).cast("double"))).first()[0]
         for c in columns:
-            prior = df.where(F.col(target).isNotNull()).agg(F.avg(F.col(target).cast("double"))).first()[0]
-            rows = target_table(df, c, target).collect()
-            m = F.create_map(*[x for r in rows for x in (F.lit(r["value"]), F.lit(r["encoding"]))])
-            out = out.withColumn(c, F.coalesce(m[_text(c)] if rows else F.lit(None), F.lit(prior)).cast("double"))
-        return out
+            df = replaced(df, target_table(df, c, target), c, "encoding", F.lit(prior).cast("double"))
+        return df
     if method == "hash":
         return hash_counts(df, columns).drop(*columns)
     raise EncodingError(f"unknown encoding method {method!r}")

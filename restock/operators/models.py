@@ -22,16 +22,17 @@ single-machine libraries.  Each maps onto a distributed Spark ML estimator:
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from restock.operators import encoding
+from restock.sources.sinks import scratch_table
 
 MAX_TREE_DEPTH = 30
 DEFAULT_SEED = 7
@@ -97,69 +98,64 @@ def _reject(rest: dict) -> None:
 
 # ------------------------------------------------------------------ feature matrix
 
+def sparse_vector(size: int, entries: Column) -> Column:
+    """A Spark ML vector of `size` from an array of (index, value) structs with ascending indices.
+
+    No built-in function makes a sparse vector, but the JSON reader can return one.
+    """
+    vector = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), entries["index"].alias("indices"), entries["value"].alias("values"))
+    return F.from_json(F.to_json(F.struct(vector.alias("v"))), StructType([StructField("v", VectorUDT())]))["v"]
+
+
 class MatrixSpec:
-    """Fitted encoder and scaler state: one-hot vocabulary rows and scaler moments.
+    """Fitted encoder and scaler state, and the feature vectors it gives.
 
-    Both are small tables (one row per category value / continuous column); the
-    spec turns them into column expressions for any DataFrame of features.
+    `vocabulary` is a stored table with one row per category value (`encoding.onehot_vocabulary`), which is
+    joined to the rows; `moment_rows` holds one row per continuous column.
     """
 
-    def __init__(self, categorical: list[str], continuous: list[str], vocab_rows: list, moment_rows: list):
+    def __init__(self, categorical: list[str], continuous: list[str], vocabulary: DataFrame, moment_rows: list):
         self.categorical = categorical
         self.continuous = continuous
-        self.vocab_rows = sorted(vocab_rows, key=lambda r: r["position"])
+        self.vocabulary = vocabulary
         self.moment_rows = moment_rows
+        self.indicators = vocabulary.count()
 
     @classmethod
     def fit(cls, rows: DataFrame, categorical: list[str], continuous: list[str]) -> "MatrixSpec":
-        vocab = encoding.onehot_vocabulary(rows, categorical).collect()
-        moments = encoding.scaler_moments(rows, continuous).collect()
-        return cls(categorical, continuous, vocab, moments)
+        vocabulary = scratch_table(encoding.onehot_vocabulary(rows, categorical))
+        return cls(categorical, continuous, vocabulary, encoding.scaler_moments(rows, continuous).collect())
 
     @property
-    def feature_names(self) -> list[str]:
-        """Feature names in matrix order: indicators by position, then the continuous columns."""
-        return [r["feature_name"] for r in self.vocab_rows] + list(self.continuous)
+    def size(self) -> int:
+        return self.indicators + len(self.continuous)
 
-    @property
-    def matrix_columns(self) -> list[str]:
-        """Column names used inside the matrix.  Category values that differ only in
-        case ('Mens', 'MENS') would clash as Spark column names, so the matrix uses
-        positional names and `feature_names` keeps the readable ones."""
-        return [f"_f{i}" for i in range(len(self.feature_names))]
-
-    def columns(self) -> list:
-        """Indicator and scaled expressions, nulls as 0, in feature order."""
-        missing = [c for c in self.continuous if c not in [r["column"] for r in self.moment_rows]]
-        if missing:
-            raise ValueError(f"continuous features without fitted moments: {missing}")
-        scaled = [F.coalesce(e, F.lit(0.0))
-                  for e in encoding.scaled_columns(self.moment_rows, self.continuous)]
-        exprs = encoding.onehot_columns(self.vocab_rows) + scaled
-        return [e.alias(n) for e, n in zip(exprs, self.matrix_columns)]
+    def feature_names(self) -> DataFrame:
+        """(position, feature): the name of each vector position from 0, indicators first, then the continuous columns."""
+        scaled = self.vocabulary.sparkSession.createDataFrame(
+            [(self.indicators + i, c) for i, c in enumerate(self.continuous)], "position int, feature string")
+        return self.vocabulary.select((F.col("position") - 1).alias("position"), F.col("feature_name").alias("feature")).unionByName(scaled)
+
+    def named(self, values: list[float]) -> DataFrame:
+        """(feature, value) for one value per vector position."""
+        table = self.vocabulary.sparkSession.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "position int, value double")
+        return self.feature_names().join(table, "position").select("feature", "value")
 
     def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """`keep` columns plus the named feature columns (every indicator present, zero-filled)."""
+        """`keep` columns plus `features`: the indicators of the row's values and its scaled numbers, nulls as 0."""
         absent = [c for c in self.continuous if c not in df.columns]
         if absent:
             raise ValueError(f"continuous features missing from the input: {absent}")
-        return df.select(*keep, *self.columns())
-
-    def assemble(self, matrix: DataFrame, output: str = "features") -> DataFrame:
-        """Add the feature vector column (sparse where it pays) for Spark ML."""
-        return (VectorAssembler(inputCols=self.matrix_columns, outputCol=output).transform(matrix)
-                .drop(*self.matrix_columns))
-
-    def to_json(self) -> str:
-        return json.dumps({
-            "categorical": self.categorical, "continuous": self.continuous,
-            "vocab": [r.asDict() if hasattr(r, "asDict") else dict(r) for r in self.vocab_rows],
-            "moments": [r.asDict() if hasattr(r, "asDict") else dict(r) for r in self.moment_rows]})
-
-    @classmethod
-    def from_json(cls, text: str) -> "MatrixSpec":
-        d = json.loads(text)
-        return cls(d["categorical"], d["continuous"], d["vocab"], d["moments"])
+        unfitted = set(self.continuous) - {r["column"] for r in self.moment_rows}
+        if unfitted:
+            raise ValueError(f"continuous features without fitted moments: {sorted(unfitted)}")
+        needed = df.select(*dict.fromkeys([*keep, *self.categorical, *self.continuous]))
+        rows = encoding.onehot_positions(needed, self.vocabulary, self.categorical, "_ones")
+        ones = F.transform("_ones", lambda p: F.struct((p - 1).alias("index"), F.lit(1.0).alias("value")))
+        scaled = [F.struct(F.lit(self.indicators + i).alias("index"), F.coalesce(x, F.lit(0.0)).alias("value"))
+                  for i, x in enumerate(encoding.scaled_columns(self.moment_rows, self.continuous))]
+        entries = F.filter(F.concat(ones, F.array(*scaled)), lambda e: e["value"] != 0) if scaled else ones
+        return rows.select(*keep, sparse_vector(self.size, entries).alias("features"))
 
 
 def probability_of_return(scored: DataFrame, column: str = "probability") -> DataFrame:

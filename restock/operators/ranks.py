@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from restock.sources.sinks import scratch_table
 
 
-def with_totals_before(rows: DataFrame, key: str, order: str, amounts: list[str]) -> DataFrame:
+def with_totals_before(rows: DataFrame, key: str, order: str | list[str], amounts: list[str]) -> DataFrame:
     """Add `<amount>_before`: the sum of each amount over the rows of the same key with a smaller `order`.
 
-    `order` is unique within a key.  Rows are range-partitioned by key and order.  The totals
+    `order` names one or more columns, unique together within a key.  Rows are range-partitioned by key and order.  The totals
     of each part are a small table that tells what lies before it, and only within
     a part are rows added up one by one.
     """
-    parts = scratch_table(rows.repartitionByRange(key, order).withColumn("_part", F.spark_partition_id()))
+    order = [order] if isinstance(order, str) else order
+    parts = scratch_table(rows.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()))
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.groupBy(key, "_part").agg(*(F.sum(a).alias(a) for a in amounts)).select(
         key, "_part", *(F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"_{a}") for a in amounts))
-    smaller = Window.partitionBy(key, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    smaller = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (parts.join(offsets, [key, "_part"])
             .withColumns({f"{a}_before": F.col(f"_{a}") + F.coalesce(F.sum(a).over(smaller), F.lit(0)) for a in amounts})
             .drop("_part", *(f"_{a}" for a in amounts)))

@@ -26,8 +26,7 @@ DEFAULT_PARALLELISM = 16
 
 def fit_matrix(train: DataFrame, spec: MatrixSpec, label: str = "Returned") -> DataFrame:
     """The assembled training matrix: features vector and a double `label`."""
-    m = spec.transform(train, ["ID", label])
-    return spec.assemble(m).select("ID", F.col(label).cast("double").alias("label"), "features")
+    return spec.transform(train, ["ID", label]).select("ID", F.col(label).cast("double").alias("label"), "features")
 
 
 def fit_model(matrix: DataFrame, model: dict, rows: int | None = None, overrides: dict | None = None,
@@ -41,8 +40,7 @@ def fit_model(matrix: DataFrame, model: dict, rows: int | None = None, overrides
 
 def score(fitted, spec: MatrixSpec, rows: DataFrame, keep: list[str]) -> DataFrame:
     """keep columns + probability (of a return) + Returned (predicted class)."""
-    m = spec.assemble(spec.transform(rows, keep))
-    scored = probability_of_return(fitted.transform(m))
+    scored = probability_of_return(fitted.transform(spec.transform(rows, keep)))
     return scored.select(*[c for c in keep if c != "Returned"], "probability", "Returned")
 
 

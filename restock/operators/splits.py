@@ -6,12 +6,10 @@ rows are treated alike and reruns, reorderings and repartitionings agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ranks are computed per slice of the hash range; 4096 slices per class.
-RANK_SLICES_BITS = 12
-_SIGN = -9223372036854775808  # 0x8000000000000000: flips the sign bit, so signed order becomes unsigned order
+from restock.operators.ranks import with_totals_before
 
 
 def content_hash(seed: int, columns: list[str]) -> Column:
@@ -40,24 +38,15 @@ def stratified_folds(df: DataFrame, label: str = "Returned", k: int = 8, seed: i
     Rows are shuffled by a hash of the seed and their content (`columns`, default
     all) and dealt round-robin: fold = rank within the label mod k.  Identical rows
     are first counted together, so copies take consecutive ranks and a large group
-    of copies is one row until the end.  Ranks come from prefix sums over slices of
-    the hash range (a small table) plus a window inside each slice; copies are then
-    expanded in chunks of at most `chunk_rows`, spread over all tasks.
+    of copies is one row until the end.  Ranks come from range partitions whose number
+    follows the data (`restock.operators.ranks`); copies are then expanded in chunks of at most `chunk_rows`, spread over all tasks.
     `extra_folds` adds more fold columns (name -> fold count) dealt from the same
     shuffled order.
     """
     cols = columns or df.columns
     keyed = df.withColumn("_h", content_hash(seed, cols))
     groups = keyed.groupBy(label, "_h", *[c for c in cols if c != label]).agg(F.count(F.lit(1)).alias("_m"))
-    groups = groups.withColumn("_slice", F.shiftrightunsigned(F.col("_h").bitwiseXOR(F.lit(_SIGN)),
-                                                              64 - RANK_SLICES_BITS))
-    slice_sizes = groups.groupBy(label, "_slice").agg(F.sum("_m").alias("_sm"))
-    before = Window.partitionBy(label).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_sizes.select(label, "_slice", F.coalesce(F.sum("_sm").over(before), F.lit(0)).alias("_off"))
-    order_in_slice = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in cols if c != label]
-    within = Window.partitionBy(label, "_slice").orderBy(*order_in_slice).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (groups.join(F.broadcast(offsets), [label, "_slice"])
-              .withColumn("_r0", F.col("_off") + F.coalesce(F.sum("_m").over(within), F.lit(0))))
+    ranked = with_totals_before(groups, label, ["_h", *(c for c in cols if c != label)], ["_m"]).withColumnRenamed("_m_before", "_r0")
     chunks = (ranked.withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk_rows))))
               .withColumn("_start", F.col("_r0") + F.col("_c") * chunk_rows)
               .withColumn("_len", F.least(F.lit(chunk_rows), F.col("_m") - F.col("_c") * chunk_rows)))

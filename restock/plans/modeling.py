@@ -108,11 +108,10 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_features(spark, data_dir)
     spec = MatrixSpec.fit(rows, roles["categorical"], roles["continuous"])
     matrix = selection.fit_matrix(rows, spec).cache()
-    coefficients, intercept = fit_l2_logistic(matrix, len(spec.feature_names), c=1.0)
-    terms = list(zip(spec.feature_names, [float(x) for x in coefficients]))
-    terms.append(("intercept", intercept))
+    coefficients, intercept = fit_l2_logistic(matrix, spec.size, c=1.0)
     matrix.unpersist()
-    return spark.createDataFrame(terms, "term string, coefficient double")
+    terms = spec.named(coefficients).toDF("term", "coefficient")
+    return terms.unionByName(spark.createDataFrame([("intercept", intercept)], "term string, coefficient double"))
 
 
 def holdout_model_comparison(spark: SparkSession, data_dir: str, parallelism: int = 16) -> DataFrame:

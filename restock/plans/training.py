@@ -91,8 +91,7 @@ def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = MatrixSpec.fit(rows, roles["categorical"], roles["continuous"])
     matrix = selection.fit_matrix(rows, spec).withColumnRenamed("label", "Returned")
     write_table(matrix, f"{out}/training_matrix")
-    names = spark.createDataFrame(list(enumerate(spec.feature_names)), "position int, feature string")
-    write_table(names, f"{out}/feature_names", 1)
+    write_table(spec.feature_names(), f"{out}/feature_names")
     return spark.read.parquet(f"{out}/training_matrix")
 
 

@@ -59,7 +59,7 @@ def test_bundle_reload_scores_identically(spark, planted):
     path = tempfile.mkdtemp(prefix="bundle-") + "/bundle"
     bundle.save(path)
     again = ModelBundle.load(spark, path)
-    assert again.spec.feature_names == bundle.spec.feature_names
+    assert sorted(again.spec.feature_names().collect()) == sorted(bundle.spec.feature_names().collect())
     rows = planted.limit(200)
     a = {r["ID"]: r["probability"] for r in bundle.score(rows, ["ID"]).collect()}
     b = {r["ID"]: r["probability"] for r in again.score(rows, ["ID"]).collect()}
@@ -71,8 +71,8 @@ def test_unseen_categories_encode_as_zeros(spark, planted):
     spec = MatrixSpec.fit(planted, ["ProductDepartment"], ["msrp"])
     # A department never seen in training, made up for the test.
     row = spark.createDataFrame([("x", "Home", 10.0)], "ID string, ProductDepartment string, msrp double")
-    values = spec.transform(row, ["ID"]).first()
-    assert all(values[f"_f{i}"] == 0.0 for i in range(len(spec.feature_names) - 1))
+    values = spec.transform(row, ["ID"]).first()["features"].toArray()
+    assert len(values) == spec.size > 2 and not values[:-1].any() and values[-1] != 0
     with pytest.raises(ValueError):
         spec.transform(row.drop("msrp"), ["ID"])
 
@@ -98,6 +98,7 @@ def test_logistic_regression_reaches_the_minimiser(spark, small_dir):
         grad = -(x.T @ (y * s)) + penal * w
         hess = (x.T * (s * (1 - s))) @ x + np.diag(penal)
         w -= np.linalg.solve(hess, grad)
-    expected = dict(zip(spec.feature_names + ["intercept"], w))
+    names = [r["feature"] for r in spec.feature_names().orderBy("position").collect()]
+    expected = dict(zip(names + ["intercept"], w, strict=True))
     for term, value in expected.items():
         assert got[term] == pytest.approx(value, rel=1e-4, abs=1e-6), term
