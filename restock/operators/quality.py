@@ -30,28 +30,34 @@ AMOUNT_COLUMNS = ["ProductCost", "DiscountPct", "PurchasePrice"]
 DEFAULT_DISCOUNT_LIMIT = 100.0
 
 
-def rule_expressions(columns: list[str], as_of: dt.date, discount_limit: float = DEFAULT_DISCOUNT_LIMIT
-                     ) -> list[tuple[str, str, Column]]:
-    """(column, rule, aggregate) for every rule whose column is present; absent columns are skipped."""
+def row_rules(columns: list[str], as_of: dt.date, discount_limit: float = DEFAULT_DISCOUNT_LIMIT) -> list[tuple[str, str, Column]]:
+    """(column, rule, condition) for every rule that a row breaks by itself; absent columns are skipped."""
     rules: list[tuple[str, str, Column]] = []
     for c in DATE_RULE_COLUMNS:
         if c in columns:
             parsed = parse_strict_date(F.col(c))
-            rules.append((c, "unparseable", F.count_if(parsed.isNull())))
-            rules.append((c, "future", F.count_if(parsed > F.lit(as_of))))
+            rules.append((c, "unparseable", parsed.isNull()))
+            rules.append((c, "future", parsed > F.lit(as_of)))
     for c in MISSING_COLUMNS:
         if c in columns:
-            rules.append((c, "missing", F.count_if(F.col(c).isNull())))
-    for c in DUPLICATE_COLUMNS:
-        if c in columns:
-            distinct = F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
-            rules.append((c, "duplicate", F.count(F.lit(1)) - F.coalesce(distinct, F.lit(0))))
+            rules.append((c, "missing", F.col(c).isNull()))
     for c in AMOUNT_COLUMNS:
         if c in columns:
             v = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
-            rules.append((c, "negative", F.count_if(v < 0)))
+            rules.append((c, "negative", v < 0))
             if c == "DiscountPct":
-                rules.append((c, "over_limit", F.count_if(v > F.lit(discount_limit))))
+                rules.append((c, "over_limit", v > F.lit(discount_limit)))
+    return rules
+
+
+def rule_expressions(columns: list[str], as_of: dt.date, discount_limit: float = DEFAULT_DISCOUNT_LIMIT
+                     ) -> list[tuple[str, str, Column]]:
+    """(column, rule, aggregate) for every rule whose column is present; absent columns are skipped."""
+    rules = [(c, rule, F.count_if(broken)) for c, rule, broken in row_rules(columns, as_of, discount_limit)]
+    for c in DUPLICATE_COLUMNS:
+        if c in columns:
+            distinct = F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+            rules.append((c, "duplicate", F.count(F.lit(1)) - F.coalesce(distinct, F.lit(0))))
     return rules
 
 

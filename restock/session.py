@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on.  AQE re-plans joins and coalesces shuffle partitions at
 # run time and splits skewed join partitions; the session time zone pins date and
 # timestamp rendering; ANSI mode turns silent overflows and bad casts into errors,
-# which is why the jobs use the try_ functions where a null is meant.
+# which is why the jobs use the try_ functions where a null is meant.  Streams keep their
+# state on the executors' disks, since it grows with the number of keys.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,27 +1,21 @@
 """Running data-quality counts over the scoring feed read as a stream.
 
-The feed is read with Structured Streaming (file source, declared schema).  Each
-micro-batch is handled in `foreachBatch`:
-
-* the row-level rules (unparseable, future, missing, negative, over_limit) are
-  counted on the batch alone;
-* the duplicate rule counts rows whose value arrived on an earlier row.  Keys first
-  seen in a batch are appended to a *seen keys* table partitioned by batch id, so a
-  batch only reads the keys of earlier batches (partition filter) and writes its own
-  new keys;
-* the batch's counts are written as an increments partition of the same batch id.
-
-Both writes overwrite only their own batch partition, so a batch replayed after a
-restart (same batch id, same rows) replaces its earlier output instead of adding
-to it: counts are exactly once.  The published counts are the sum of all
-increments, rewritten after every batch.
+Every row becomes a few events: one for each rule it breaks, and for each id column one
+that counts the row and one that names its value.  A single streaming aggregation counts
+the events, so its state holds a total per rule and an entry per id value.  A batch reads
+and changes only the entries it meets, however long the stream has run.
+
+Each batch hands on the entries it changed.  Rule totals are taken as they are, and id
+values met for the first time are added to the number of distinct ones; rows minus
+distinct values are the duplicates.  The counts after a batch are those after the one before
+plus these changes, written to the batch's own folder.  A batch that is replayed after a
+restart has the same rows, state and time, so it writes the same counts again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,62 +23,49 @@ from restock.operators import quality
 from restock.sources.sinks import output_dir
 from restock.sources.tables import SCORING_BATCH_SCHEMA, table_path
 
-KEY_COLUMNS = quality.DUPLICATE_COLUMNS
 
+def rule_events(rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """(column, rule, is_value, value): the broken rules of each row, and its ids as rows and as values."""
+    def event(column: str, rule: str, value: str | None = None):
+        return F.struct(F.lit(column).alias("column"), F.lit(rule).alias("rule"), F.lit(value is not None).alias("is_value"),
+                        (F.lit(None) if value is None else F.col(value)).cast("string").alias("value"))
 
-def _row_rule_counts(batch: DataFrame, dataset: str, as_of: dt.date) -> DataFrame:
-    counts = quality.quality_counts(batch, dataset, as_of)
-    return counts.where(F.col("rule") != "duplicate")
+    broken = [F.when(condition, event(c, rule)) for c, rule, condition in quality.row_rules(rows.columns, as_of)]
+    ids = [event(c, "duplicate", value) for c in quality.DUPLICATE_COLUMNS for value in (None, c)]
+    return rows.select(F.inline(F.array_compact(F.array(*broken, *ids))))
 
 
-def _batch_keys(batch: DataFrame) -> DataFrame:
-    """(column, is_null, value, n): rows per key value of each id column in the batch."""
-    long = batch.select(*KEY_COLUMNS).unpivot([], KEY_COLUMNS, "column", "raw")
-    return (long.select("column", F.col("raw").isNull().alias("is_null"), F.coalesce("raw", F.lit("")).alias("value"))
-            .groupBy("column", "is_null", "value").agg(F.count(F.lit(1)).alias("n")))
+def entries(events: DataFrame) -> DataFrame:
+    """Number of events per rule and id value, and whether an entry is new in the current batch."""
+    # Within a batch the current time is constant.
+    return (events.withColumn("time", F.current_timestamp()).groupBy("column", "rule", "is_value", "value")
+            .agg(F.count("*").alias("n"), F.min("time").alias("first"), F.max("time").alias("last"))
+            .withColumn("is_new", F.col("first") == F.col("last")))
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, dataset: str,
-                  as_of: dt.date) -> None:
-    """Count one micro-batch into the increments and seen-keys tables (idempotent per batch id)."""
-    batch = batch.persist()
-    keys_path = f"{state_dir}/seen_keys"
-    keys = _batch_keys(batch)
-    try:
-        seen = spark.read.parquet(keys_path).where(F.col("batch") < batch_id).select("column", "is_null", "value")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        seen = None  # no earlier batch has written keys yet
-    if seen is not None:
-        marked = keys.join(seen.withColumn("_seen", F.lit(True)), ["column", "is_null", "value"], "left")
+def process_batch(changed: DataFrame, batch_id: int, state_dir: str, dataset: str, as_of: dt.date) -> None:
+    """Write the counts after this batch: those after the one before, with the entries that it changed."""
+    spark = changed.sparkSession
+    if batch_id:
+        before = spark.read.parquet(f"{state_dir}/counts/batch={batch_id - 1}")
     else:
-        marked = keys.withColumn("_seen", F.lit(None).cast("boolean"))
-    marked = marked.withColumn("_new", F.col("_seen").isNull()).persist()
-    dups = marked.groupBy("column").agg(
-        F.sum(F.col("n") - F.when(F.col("_new"), F.lit(1)).otherwise(F.lit(0))).alias("violations"))
-    all_cols = spark.createDataFrame([(c,) for c in KEY_COLUMNS], "column string")
-    dup_counts = (all_cols.join(dups, "column", "left")
-                  .select(F.lit(dataset).alias("dataset"), "column", F.lit("duplicate").alias("rule"),
-                          F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
-    increments = _row_rule_counts(batch, dataset, as_of).unionByName(dup_counts).withColumn("batch", F.lit(batch_id))
-    # Dynamic partition overwrite: a replayed batch replaces only its own partition.
-    (marked.where("_new").select("column", "is_null", "value", F.lit(batch_id).alias("batch"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(keys_path))
-    (increments.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(f"{state_dir}/increments"))
-    published = (spark.read.parquet(f"{state_dir}/increments").where(F.col("batch") <= batch_id)
-                 .groupBy("dataset", "column", "rule").agg(F.sum("violations").alias("violations")))
-    published.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/published/batch={batch_id}")
-    marked.unpersist()
-    batch.unpersist()
+        rules = [(dataset, c, rule, 0, 0) for c, rule, _ in quality.rule_expressions(SCORING_BATCH_SCHEMA.names, as_of)]
+        before = spark.createDataFrame(rules, "dataset string, column string, rule string, events bigint, distinct_values bigint")
+    changes = changed.groupBy("column", "rule").agg(
+        F.max(F.when(~F.col("is_value"), F.col("n"))).alias("_events"), F.count_if(F.col("is_value") & F.col("is_new")).alias("_new"))
+    events = F.coalesce("_events", "events")
+    distinct = F.col("distinct_values") + F.coalesce("_new", F.lit(0))
+    # The changes are read once: reading them again would run the stateful aggregation again.
+    (before.join(changes, ["column", "rule"], "left")
+     .select("dataset", "column", "rule", (events - distinct).alias("violations"), events.alias("events"), distinct.alias("distinct_values"))
+     .coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}"))
 
 
 def run_quality_stream(spark: SparkSession, source: str, state_dir: str, dataset: str = "test",
                        as_of: dt.date = dt.date(2025, 6, 30), files_per_trigger: int | None = None) -> DataFrame:
     """Stream `source` (Parquet files of the scoring feed) to completion; return the final counts.
 
-    `state_dir` holds the stream checkpoint and the count tables; running again with
+    `state_dir` holds the stream checkpoint and the counts after each batch; running again with
     the same folder resumes after the last committed batch.  A batch takes all files that
     have arrived, or at most `files_per_trigger`.
     """
@@ -94,23 +75,23 @@ def run_quality_stream(spark: SparkSession, source: str, state_dir: str, dataset
     if source.endswith(".parquet"):
         # The file source watches folders or glob patterns; a one-file pattern names the table file.
         source = source[:-1] + "[t]"
-    stream = reader.parquet(source)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, bid: process_batch(spark, df, bid, state_dir, dataset, as_of))
+    query = (entries(rule_events(reader.parquet(source), as_of)).writeStream.outputMode("update")
+             .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, state_dir, dataset, as_of))
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return final_counts(spark, state_dir)
+    return latest_counts(spark, state_dir)
 
 
-def final_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Sum of all committed increments: one row per dataset, column and rule."""
-    return (spark.read.parquet(f"{state_dir}/increments")
-            .groupBy("dataset", "column", "rule").agg(F.sum("violations").cast("bigint").alias("violations")))
+def latest_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Counts after the last batch: one row per dataset, column and rule."""
+    counts = spark.read.parquet(f"{state_dir}/counts")
+    last = counts.agg(F.max("batch")).first()[0]
+    return counts.where(F.col("batch") == last).select("dataset", "column", "rule", "violations")
 
 
 def streaming_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running quality violation counts of scoring_batch read as a stream; the final counts."""
-    state = output_dir(spark, data_dir, "quality_stream")
+    state = output_dir(spark, data_dir, "quality_counts")
     return run_quality_stream(spark, table_path(data_dir, "scoring_batch"), state)

@@ -36,3 +36,21 @@ def test_counts_across_batches_and_restart(spark, odd_dir):
     expected_all = _totals(quality.quality_counts(feed, "test", dt.date(2025, 6, 30)))
     assert second == expected_all
     assert second[("ID", "duplicate")] > 0
+
+
+def test_counts_after_each_small_batch_and_a_replay(spark, odd_dir):
+    feed = read_table(spark, odd_dir, "scoring_batch")
+    folder, state = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="state-")
+    # The same rows arrive twice, so every id of the second file has been seen before.
+    for part in (1, 2):
+        feed.coalesce(1).write.parquet(os.path.join(folder, f"p{part}"))
+    src = os.path.join(folder, "p*")
+    final = _totals(run_quality_stream(spark, src, state, files_per_trigger=1))
+    assert final == _totals(quality.quality_counts(feed.unionAll(feed), "test", dt.date(2025, 6, 30)))
+    after_first = spark.read.parquet(f"{state}/counts/batch=0")
+    assert _totals(after_first) == _totals(quality.quality_counts(feed, "test", dt.date(2025, 6, 30)))
+    # Without its commit mark the last batch counts as unfinished and is run again.
+    commits = os.path.join(state, "checkpoint", "commits")
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(commits, name))
+    assert _totals(run_quality_stream(spark, src, state, files_per_trigger=1)) == final
