@@ -115,12 +115,15 @@ def _scorer(k: int):
     return score
 
 
-def _score(pairs: DataFrame, queries: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
-    """The k best rows of each paired block for each query: query_id, vec_id, score."""
-    slot = F.floor(F.pmod(F.xxhash64("query_id"), F.lit(1 << 20)) / ((1 << 20) // 16))
+def _score(pairs: DataFrame, queries: DataFrame, blocks: DataFrame, groups: int, k: int) -> DataFrame:
+    """The k best rows of each paired block for each query: query_id, vec_id, score.
+
+    A block meets its queries in up to `groups` rows, so that no row grows with the number of queries.
+    """
+    group = F.pmod(F.xxhash64("query_id"), F.lit(groups))
     grouped = (pairs.join(queries.select(F.col("vec_id").alias("query_id"), "vector"), "query_id")
-               .groupBy("part", "block", slot.alias("slot")).agg(F.collect_list(F.struct("query_id", "vector")).alias("queries")))
-    return grouped.join(blocks, ["part", "block"]).drop("slot").mapInArrow(_scorer(k), "query_id long, vec_id long, score long")
+               .groupBy("part", "block", group.alias("group")).agg(F.collect_list(F.struct("query_id", "vector")).alias("queries")))
+    return grouped.join(blocks, ["part", "block"]).drop("group").mapInArrow(_scorer(k), "query_id long, vec_id long, score long")
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
@@ -143,14 +146,18 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) ->
     vectors = integer_vectors(rows, scale)
     blocks = stored(_pack(vectors, BLOCK_ROWS))
     queries = stored(vectors.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    groups = _pack(queries, QUERY_ROWS).select("width", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+    groups = -(-queries.count() // QUERY_ROWS) or 1
+    # Most tables have one width, so blocks and queries meet by the part of the blocks, too.
+    parts = F.sequence(F.lit(0), F.lit(blocks.agg(F.max("part")).first()[0] or 0))
+    packed = _pack(queries, QUERY_ROWS).select("width", F.explode(parts).alias("part"), F.col("ids").alias("q_ids"),
+                                               F.col("vectors").alias("q_vectors"))
     extremes = blocks.mapInArrow(_extremes, "part int, block int, width int, high binary, low binary")
-    bounds = stored(extremes.join(groups, "width").mapInArrow(
+    bounds = stored(extremes.join(packed, ["width", "part"]).mapInArrow(
         _bounds, "query_id long, part int, block int, bound double"))
     first = bounds.groupBy("query_id").agg(F.max_by(F.struct("part", "block"), "bound").alias("b")).select("query_id", "b.*")
-    seen = stored(_best(_score(first, queries, blocks, k), k))
+    seen = stored(_best(_score(first, queries, blocks, groups, k), k))
     kth = seen.where(F.col("rank") == k).select("query_id", F.col("score").alias("kth"))
     rest = (bounds.join(first, ["query_id", "part", "block"], "left_anti").join(kth, "query_id", "left")
             .where(F.col("kth").isNull() | (F.col("bound") >= F.col("kth"))).select("query_id", "part", "block"))
-    found = seen.drop("rank").unionByName(_score(rest, queries, blocks, k))
+    found = seen.drop("rank").unionByName(_score(rest, queries, blocks, groups, k))
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
