@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from restock.operators.boosting import BoostedTrees, Boosting
+from restock.operators import boosting
+from restock.operators.boosting import BoostedTrees, Bins, Boosting, Entries
 from restock.operators.models import sparse_vector
 
 
@@ -50,3 +52,22 @@ def test_fit_does_not_depend_on_partitions(matrix, tmp_path):
 def test_labels_of_one_kind(matrix):
     scored = Boosting(trees=3).fit(matrix.where("label = 1")).transform(matrix)
     assert scored.agg(F.min("probability")).first()[0] > 0.99
+
+
+def test_only_the_smaller_part_of_a_node_is_added_up(matrix, monkeypatch):
+    added, sums = [], boosting._sums
+    monkeypatch.setattr(boosting, "_sums", lambda *a: added.append(len(a[3])) or sums(*a))
+    Boosting(trees=1, depth=3).fit(matrix)
+    assert added == [1, 1, 2]
+
+
+def test_entries_that_share_a_line_are_all_kept():
+    """Made-up vectors: features 0 and 1 never meet in the sample, but do in a later row."""
+    def entries(*rows: list[int]) -> Entries:
+        return Entries(pa.array([{"indices": r, "values": [1.0] * len(r)} for r in rows], pa.struct([("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))])), 3)
+
+    bins = Bins(entries([0, 2], [1, 2], [2], []), 3, 32)
+    assert bins.line.tolist() == [0, 0, 1]
+    lines = bins.apply(entries([0, 1, 2], [1], []))
+    absent = [bins.passes(lines)(feature, bins.zero[feature]).tolist() for feature in range(3)]
+    assert absent == [[False, True, True], [False, False, True], [False, True, True]]
