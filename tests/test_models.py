@@ -102,3 +102,19 @@ def test_logistic_regression_reaches_the_minimiser(spark, small_dir):
     expected = dict(zip(names + ["intercept"], w, strict=True))
     for term, value in expected.items():
         assert got[term] == pytest.approx(value, rel=1e-4, abs=1e-6), term
+
+
+def test_scores_are_computed_once_for_all_metrics(spark):
+    """Made-up rows, scored by a function that counts them."""
+    rows = spark.createDataFrame([(str(i), "ab"[i % 2], float(i), i % 2) for i in range(40)], "ID string, kind string, x double, Returned int")
+    scored = spark.sparkContext.accumulator(0)
+
+    def fitter(train, test, spec):
+        def score(batches):
+            for b in batches:
+                scored.add(len(b))
+                yield b
+        return test.select("ID", (F.col("x") / 40).alias("probability"), "y").mapInArrow(score, "ID string, probability double, y int")
+
+    table = selection.holdout_comparison(rows, rows, [_model("linear", {}) | {"Model": "m"}], ["kind"], ["x"], {"m": fitter})
+    assert table.count() == 1 and scored.value == 40
