@@ -118,3 +118,13 @@ def test_scores_are_computed_once_for_all_metrics(spark):
 
     table = selection.holdout_comparison(rows, rows, [_model("linear", {}) | {"Model": "m"}], ["kind"], ["x"], {"m": fitter})
     assert table.count() == 1 and scored.value == 40
+
+
+def test_logistic_regression_visits_entries_only():
+    """Made-up vectors of 1,000 features, with two entries, one and none."""
+    import pyarrow as pa
+    from restock.operators.logistic import _entries
+    vectors = pa.array([{"indices": [3, 998], "values": [1.0, 2.0]}, {"indices": [7], "values": [3.0]}, {"indices": [], "values": []}],
+                       pa.struct([("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))]))
+    at, x = _entries(vectors, 1001)
+    assert at.tolist() == [[3, 7, 0], [998, 0, 0], [1000] * 3] and x.tolist() == [[1, 3, 0], [2, 0, 0], [1, 1, 1]]
