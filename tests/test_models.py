@@ -128,3 +128,8 @@ def test_logistic_regression_visits_entries_only():
                        pa.struct([("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))]))
     at, x = _entries(vectors, 1001)
     assert at.tolist() == [[3, 7, 0], [998, 0, 0], [1000] * 3] and x.tolist() == [[1, 3, 0], [2, 0, 0], [1, 1, 1]]
+
+
+def test_scaling_reads_stored_features(spark, small_dir):
+    from restock.plans.encoders import standard_scaling
+    assert "Window" not in standard_scaling(spark, small_dir)._jdf.queryExecution().toString()
