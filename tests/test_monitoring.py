@@ -86,3 +86,10 @@ def test_ablation_finds_the_feature_that_matters(spark):
     assert set(found) == {"none", "kind", "x"}
     assert (found["none"]["RocAuc"], found["none"]["RocAucLoss"], found["x"]["RocAucLoss"]) == (1, 0, 0)
     assert found["kind"]["RocAucLoss"] > 0.3
+
+
+def test_orders_grow_beyond_one_row_over_the_years(spark):
+    """Made-up orders; an undated row counts in every year."""
+    rows = [("a", 2019), ("a", 2021), ("b", 2018), ("b", 2018), ("c", 2020), ("d", None), ("d", 2022), ("e", 2020), ("e", 2030), (None, 2019), (None, 2019)]
+    items = spark.createDataFrame([(o, y and dt.date(y, 5, 1)) for o, y in rows], "OrderID string, OrderDate date")
+    assert dict(map(tuple, monitoring.multi_item_since(items, range(2019, 2025)).collect())) == {"a": 2021, "b": 2019, "c": None, "d": 2022, "e": None}
