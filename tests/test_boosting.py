@@ -71,3 +71,22 @@ def test_entries_that_share_a_line_are_all_kept():
     lines = bins.apply(entries([0, 1, 2], [1], []))
     absent = [bins.passes(lines)(feature, bins.zero[feature]).tolist() for feature in range(3)]
     assert absent == [[False, True, True], [False, False, True], [False, True, True]]
+
+
+def test_lines_added_up_together_give_the_same_sums():
+    """Made-up vectors of four numbers, whose lines form groups."""
+    rng = np.random.default_rng(3)
+    values = rng.integers(1, 9, (5000, 4)).astype(float)
+    vectors = pa.array([{"indices": [0, 1, 2, 3], "values": v.tolist()} for v in values],
+                       pa.struct([("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))]))
+    entries = Entries(vectors, 4)
+    bins = Bins(entries, 4, 32)
+    lines, y = bins.apply(entries), rng.random(5000) < 0.4
+    assert len(bins.groups) < bins.lines == 4
+    block = boosting.Block(lines, bins.joint(lines), y, np.zeros(5000, np.uint64), np.zeros(5000))
+    root = boosting.Tree(*np.zeros((2, 1), int), np.zeros(1, int), *np.zeros((2, 1)))
+    rows, gradients, _ = next(boosting._sums(bins, [], root, [0], 0, 1.0)(iter([block])))[:, 0]
+    for feature in range(4):
+        for value in range(1, 9):
+            own, place = values[:, feature] == value, bins.starts[feature] + np.searchsorted(bins.bounds[feature], value)
+            assert rows[place] == own.sum() and gradients[place] == (y[own] - 0.5).sum()
