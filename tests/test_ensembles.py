@@ -33,6 +33,25 @@ def test_first_split_is_the_best_of_all():
     assert ((y - predicted) ** 2).sum() == pytest.approx(min(map(left_over, tried)))
 
 
+def test_levels_grow_the_trees_that_single_splits_give():
+    columns, rng = made_up_columns(3000), np.random.default_rng(5)
+    y = (columns["z"] + (columns["kind"] == "b") + columns["x"] / 9 + rng.random(3000) > 1.6).astype(float)
+    bins = Bins(columns)
+    binned, every = bins(columns), np.ones(int(bins.column.max()) + 1, bool)
+    rows = ensembles.Rows(bins, binned)
+    for used in (None, np.flatnonzero(rng.random(3000) < 0.7)):
+        own = slice(None) if used is None else used
+        for settings in (Settings(depth=4, min_rows=20), Settings(depth=6), Settings(depth=5, curvature=4.0)):
+            slow = ensembles.grow(bins, binned[own], (y - 0.5)[own], np.full(3000, 0.25)[own], settings, every)
+            fast, at = ensembles.boost(rows, used, y - 0.5, np.full(3000, 0.25), settings, every)
+            assert fast.value[at] == pytest.approx(slow.leaves(binned))
+            assert (fast.leaves(binned) == fast.value[at]).all()
+        for settings in (Settings(depth=30, rate=None), Settings(depth=9, rate=None, min_rows=7)):
+            slow = ensembles.grow(bins, binned[own], y[own], np.ones(3000)[own], settings, every)
+            fast = ensembles.plant(rows, used, y, settings, rng)
+            assert fast.leaves(binned) == pytest.approx(slow.leaves(binned))
+
+
 def test_rare_and_new_values_follow_the_others():
     bins = Bins({"kind": np.array(["a", "a", "b", None], dtype=object)})
     assert bins({"kind": np.array(["a", "b", None, "new"], dtype=object)})[:, 0].tolist() == [1, 2, 0, 0]
